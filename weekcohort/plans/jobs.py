@@ -20,7 +20,7 @@ from weekcohort.functions import dates
 from weekcohort.operators import lifecycle as lc
 from weekcohort.operators.rollup import weekly_rollup as build_rollup
 from weekcohort.operators.segments import BRAND, CUISINE
-from weekcohort.plans import reports
+from weekcohort.plans import backfill, reports, runs
 from weekcohort.sources import store
 from weekcohort.sources.schemas import ROLLUP
 from weekcohort.sources.tables import Sources
@@ -238,3 +238,137 @@ def rollup_week_range(spark: SparkSession, root: str, s: JobSettings = DEFAULT)
     path = store.new_run_dir(spark, "rollup")
     store.write_weeks(_history_rollup(src, s), path, dates.mondays(s.history_start, s.history_end))
     return store.read_weeks(spark, path, dt.date(2025, 5, 5), dt.date(2025, 5, 26), ROLLUP)
+
+
+def rollup_backfill(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Store the rollup of every history week in one job and return the stored table read back."""
+    src = Sources(spark, root)
+    path = store.new_run_dir(spark, "rollup_backfill")
+    runs.refresh_rollup(src.bookings(), src.merchants(), path, s.history_start, s.history_end, s.city_id, s.state)
+    return store.read_weeks(spark, path, schema=ROLLUP)
+
+
+def rollup_resume_after_stop(spark: SparkSession, root: str, s: JobSettings = DEFAULT, weeks_before_stop: int = 11) -> DataFrame:
+    """A backfill that stops after some committed weeks and is started again with the same request.
+
+    The first call commits ``weeks_before_stop`` weeks and returns; the second
+    skips them (per the progress log) and commits the rest.
+    """
+    src = Sources(spark, root)
+    path = store.new_run_dir(spark, "rollup_resume")
+    weeks = dates.mondays(s.history_start, s.history_end)
+    request = store.request_key("rollup", s.history_start, s.history_end, s.city_id, s.state)
+
+    def run(limit: int | None) -> list[dt.date]:
+        rollup = build_rollup(src.bookings(), src.merchants(), s.history_start, s.history_end, s.city_id, s.state)
+        return store.write_weeks_resumable(rollup, path, weeks, request, max_weeks=limit)
+
+    first = run(weeks_before_stop)
+    second = run(None)
+    if set(first) & set(second) or set(first) | set(second) != set(weeks):
+        raise RuntimeError("resumed backfill redid or skipped weeks")
+    return store.read_weeks(spark, path, schema=ROLLUP)
+
+
+def rollup_late_refresh(spark: SparkSession, root: str, s: JobSettings = DEFAULT, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Store the rollup as of ``cutoff``, then rewrite only the weeks touched by rows ingested later."""
+    src = Sources(spark, root)
+    path = store.new_run_dir(spark, "rollup_late")
+    bookings = src.bookings()
+    early = bookings.where(F.col("ingested_at") <= dates.instant(cutoff))
+    all_weeks = dates.mondays(s.history_start, dates.add_weeks(s.history_end, 1))
+    store.write_weeks(build_rollup(early, src.merchants(), s.history_start, s.history_end, s.city_id, s.state), path, all_weeks)
+    return runs.late_refresh(spark, bookings, src.merchants(), path, s.history_start, s.history_end, cutoff, s.city_id, s.state)
+
+
+def rollup_reconciliation(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Store the rollup, read it back and check it against the bookings week by week (fails on a mismatch)."""
+    src = Sources(spark, root)
+    path = store.new_run_dir(spark, "rollup_check")
+    all_weeks = dates.mondays(s.history_start, dates.add_weeks(s.history_end, 1))
+    store.write_weeks(_history_rollup(src, s), path, all_weeks)
+    stored = store.read_weeks(spark, path, schema=ROLLUP)
+    report = runs.reconcile_rollup(src.bookings(), stored, s.history_start, s.history_end, s.city_id, s.state)
+    return runs.require_reconciled(report)
+
+
+def weekly_report_run(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """The weekly entry point for the report week: refresh rollup weeks W-8..W, store the three reports."""
+    src = Sources(spark, root)
+    base = store.new_run_dir(spark, "weekly_run")
+    return runs.weekly_report_run(
+        spark, src.bookings(), src.first_bookings(), src.merchants(), base, s.report_week,
+        s.city_id, s.state, s.active_days, s.lookback_weeks,
+    )
+
+
+# --- report backfills and history ----------------------------------------------
+
+
+def _backfill_rollup(src: Sources, s: JobSettings) -> DataFrame:
+    first = dates.add_weeks(s.backfill_first, -s.lookback_weeks)
+    return build_rollup(src.bookings(), src.merchants(), first, s.backfill_last, s.city_id, s.state)
+
+
+def _store_weeks(df: DataFrame, spark: SparkSession, name: str, weeks: list[dt.date], week_column: str) -> DataFrame:
+    path = store.new_run_dir(spark, name)
+    stored = df if "partition_date" in df.columns else df.withColumn("partition_date", F.col(week_column))
+    store.write_weeks(stored, path, weeks)
+    return store.read_weeks(spark, path).select(*df.columns)
+
+
+def brand_lifecycle_backfill(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    report = backfill.lifecycle_backfill(
+        _backfill_rollup(src, s), src.bookings(), src.first_bookings(), src.merchants(),
+        s.backfill_first, s.backfill_last, BRAND, s.active_days, s.lookback_weeks,
+    ).withColumn("partition_date", F.col("week_of"))
+    return _store_weeks(report, spark, "brand_lifecycle_backfill", dates.mondays(s.backfill_first, s.backfill_last), "week_of")
+
+
+def cuisine_lifecycle_backfill(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    report = backfill.lifecycle_backfill(
+        _backfill_rollup(src, s), src.bookings(), src.first_bookings(), src.merchants(),
+        s.backfill_first, s.backfill_last, CUISINE, s.active_days, s.lookback_weeks,
+    )
+    return _store_weeks(report, spark, "cuisine_lifecycle_backfill", dates.mondays(s.backfill_first, s.backfill_last), "week_of")
+
+
+def brand_churn_backfill(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    report = backfill.churn_backfill(_backfill_rollup(src, s), s.backfill_first, s.backfill_last, BRAND, s.active_days, s.lookback_weeks)
+    return _store_weeks(report, spark, "brand_churn_backfill", dates.mondays(s.backfill_first, s.backfill_last), "time_period")
+
+
+def customer_label_history(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    return backfill.label_history(
+        _backfill_rollup(src, s), src.bookings(), src.first_bookings(), src.merchants(),
+        s.backfill_first, s.backfill_last, BRAND, s.active_days, s.lookback_weeks,
+    )
+
+
+def label_transitions_by_brand(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    history = customer_label_history(spark, root, s)
+    return backfill.label_transitions(history, dates.add_weeks(s.backfill_first, 1), s.backfill_last, BRAND)
+
+
+def label_threshold_sweep(
+    spark: SparkSession, root: str, s: JobSettings = DEFAULT, thresholds: tuple[int, ...] = (7, 14, 21, 28, 35, 42, 49)
+) -> DataFrame:
+    src = Sources(spark, root)
+    week = dates.require_monday(s.report_week)
+    rollup = _report_rollup(src, week, s)
+    cohort = lc.first_order_cohort(src.bookings(), src.first_bookings(), src.merchants(), week, BRAND)
+    labelled = lc.label_current(rollup, cohort, week, BRAND, s.active_days, s.lookback_weeks)
+    lapsed = lc.label_lapsed(rollup, week, BRAND, s.active_days, s.lookback_weeks)
+    return reports.threshold_sweep(labelled, lapsed, list(thresholds))
+
+
+def gap_distribution_by_brand(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    week = dates.require_monday(s.report_week)
+    cohort = lc.first_order_cohort(src.bookings(), src.first_bookings(), src.merchants(), week, BRAND)
+    labelled = lc.label_current(_report_rollup(src, week, s), cohort, week, BRAND, s.active_days, s.lookback_weeks)
+    return reports.gap_distribution(labelled)

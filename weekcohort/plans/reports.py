@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcohort.functions.dates import require_monday
@@ -112,3 +112,66 @@ def lifecycle_reconciliation(lifecycle: DataFrame, segment_column: str = "busine
         labelled.alias("labelled_pairs"),
         (labelled - F.col("distinct_pax_id")).alias("difference"),
     )
+
+
+def gap_distribution(labelled: DataFrame, segment_column: str = "business_name") -> DataFrame:
+    """Per segment and gap in days: how many returning pairs (active or resurrected) had that gap."""
+    returning = labelled.where(F.col("pax_label").isin(lc.ACTIVE, lc.RESURRECTED))
+    return (
+        returning.groupBy(segment_column, F.col("gap_days").cast("int").alias("gap_days"))
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )
+
+
+def threshold_sweep(
+    labelled: DataFrame,
+    lapsed: DataFrame,
+    thresholds: list[int],
+    segment_column: str = "business_name",
+) -> DataFrame:
+    """Lifecycle and churn pair counts per segment for each candidate activity threshold.
+
+    Only the gap comparison depends on the threshold: first-order, not-found
+    and error pairs keep their labels. The threshold list is a fixed
+    parameter, so expanding each pair once per threshold grows the data by a
+    constant factor, and every count is a partial-aggregated sum.
+    """
+    t = F.explode(F.array(*[F.lit(x) for x in thresholds])).alias("active_days")
+    current = labelled.select(segment_column, "pax_label", "gap_days", t)
+    gap_based = F.col("pax_label").isin(lc.ACTIVE, lc.RESURRECTED)
+    is_active = gap_based & (F.col("gap_days") <= F.col("active_days"))
+    is_resurrected = gap_based & (F.col("gap_days") > F.col("active_days"))
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
+
+    zero = F.lit(0).cast("long")
+    current_counts = current.select(
+        "active_days",
+        segment_column,
+        flag(F.col("pax_label") == lc.FIRST_ORDER).alias("first_gf_order_pax"),
+        flag(is_active).alias("active_pax"),
+        flag(is_resurrected).alias("ressurrected_pax"),
+        flag(F.col("pax_label") == lc.NOT_FOUND).alias("unknown_pax"),
+        zero.alias("yet_to_order_within_t"),
+        zero.alias("churn_pax"),
+    )
+    gone = lapsed.select(segment_column, "pax_label", "gap_days", t)
+    lapse_gap = F.col("pax_label") != lc.ERROR
+    lapsed_counts = gone.select(
+        "active_days",
+        segment_column,
+        zero.alias("first_gf_order_pax"),
+        zero.alias("active_pax"),
+        zero.alias("ressurrected_pax"),
+        zero.alias("unknown_pax"),
+        flag(lapse_gap & (F.col("gap_days") <= F.col("active_days"))).alias("yet_to_order_within_t"),
+        flag(lapse_gap & (F.col("gap_days") > F.col("active_days"))).alias("churn_pax"),
+    )
+    counts = ["first_gf_order_pax", "active_pax", "ressurrected_pax", "unknown_pax", "yet_to_order_within_t", "churn_pax"]
+    return (
+        current_counts.unionByName(lapsed_counts)
+        .groupBy("active_days", segment_column)
+        .agg(*[F.sum(c).alias(c) for c in counts])
+        .select(F.col("active_days").cast("int").alias("active_days"), segment_column, *counts)
+    )
