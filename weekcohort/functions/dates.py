@@ -101,7 +101,7 @@ def local_to_instant(local: Column, utc_offset_minutes: Column) -> Column:
     microseconds and shifted by the city's offset.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestampdiff("MICROSECOND", epoch, local.cast("timestamp_ntz"))
+    micros = F.timestamp_diff("MICROSECOND", epoch, local.cast("timestamp_ntz"))
     return F.timestamp_micros(micros - utc_offset_minutes.cast("long") * F.lit(60_000_000))
 
 

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
 from weekcohort.operators import lifecycle as lc
+from weekcohort.operators import outlets, quality
+from weekcohort.operators.rollup import aggregate_rollup, qualifying_bookings
 from weekcohort.operators.rollup import weekly_rollup as build_rollup
 from weekcohort.operators.segments import BRAND, CUISINE
 from weekcohort.plans import backfill, reports, runs
-from weekcohort.sources import store
-from weekcohort.sources.schemas import ROLLUP
+from weekcohort.sources import ingest, store
+from weekcohort.sources import tables as tables_mod
+from weekcohort.sources.schemas import BOOKINGS, ROLLUP
+from weekcohort.sources.schemas import SOURCES as SOURCE_SCHEMAS
 from weekcohort.sources.tables import Sources
 
 
@@ -372,3 +376,128 @@ def gap_distribution_by_brand(spark: SparkSession, root: str, s: JobSettings = D
     cohort = lc.first_order_cohort(src.bookings(), src.first_bookings(), src.merchants(), week, BRAND)
     labelled = lc.label_current(_report_rollup(src, week, s), cohort, week, BRAND, s.active_days, s.lookback_weeks)
     return reports.gap_distribution(labelled)
+
+
+# --- ingest and source checks ---------------------------------------------------
+
+
+def source_schema_check(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Columns, types, row and NULL counts of the five input tables; fails on a missing or mistyped column."""
+    tables = {}
+    for name, expected in SOURCE_SCHEMAS.items():
+        df = spark.read.parquet(tables_mod.table_path(root, name))
+        tables_mod.check_columns(df, expected, name)
+        tables[name] = df
+    return tables_mod.schema_report(tables)
+
+
+def bookings_ingest(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Store accepted bookings partitioned by order week and rejected ones in a quarantine; return the accepted rows."""
+    bookings = Sources(spark, root).bookings()
+    base = store.new_run_dir(spark, "ingest")
+    ingest.write_ingest(bookings, f"{base}/bookings", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/bookings").select(*BOOKINGS.fieldNames())
+
+
+def bookings_quarantine(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return ingest.quarantined(Sources(spark, root).bookings())
+
+
+def bookings_latest(spark: SparkSession, root: str, s: JobSettings = DEFAULT, buckets: int = 8) -> DataFrame:
+    """One row per booking code (latest copy), stored hash-partitioned and sorted by code, read back."""
+    latest = ingest.latest_copies(Sources(spark, root).bookings())
+    path = store.new_run_dir(spark, "bookings_latest")
+    latest.repartition(buckets, "booking_code").sortWithinPartitions("booking_code").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_bookings_report(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return ingest.duplicate_report(Sources(spark, root).bookings())
+
+
+# --- data quality -----------------------------------------------------------------
+
+
+def late_rows_by_week(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    return quality.late_rows_by_week(src.bookings(), src.cities())
+
+
+def booking_quality_by_week(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    return quality.booking_quality_by_week(src.bookings(), src.merchants(), src.cities())
+
+
+def fx_rate_anomalies(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return quality.fx_rate_anomalies(Sources(spark, root).bookings())
+
+
+def first_bookings_audit(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    return quality.first_bookings_audit(src.bookings(), src.first_bookings())
+
+
+def unknown_merchant_bookings(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    return quality.unknown_merchant_bookings(src.bookings(), src.merchants(), src.merchant_updates())
+
+
+def city_weekly_kpis(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    last_day = dates.add_weeks(dates.monday_of(s.history_end), 1) - dt.timedelta(days=1)
+    return quality.city_weekly_kpis(Sources(spark, root).bookings(), s.history_start, last_day, s.state)
+
+
+# --- the outlet dimension over time -------------------------------------------------
+
+
+def merchant_snapshot_as_of(spark: SparkSession, root: str, s: JobSettings = DEFAULT, moment: str = "2025-07-01 00:00:00") -> DataFrame:
+    """The outlet dimension as of ``moment`` (UTC), stored as a table keyed by outlet and read back."""
+    src = Sources(spark, root)
+    merged = outlets.snapshot_as_of(src.merchants(), src.merchant_updates(), moment)
+    path = store.new_run_dir(spark, "merchants_as_of")
+    merged.repartition(8, "merchant_id").sortWithinPartitions("merchant_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*outlets.DIMENSION)
+
+
+def merchant_versions(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Outlet versions with validity intervals, stored keyed by outlet and version and read back."""
+    src = Sources(spark, root)
+    history = outlets.versions(src.merchants(), src.merchant_updates())
+    path = store.new_run_dir(spark, "merchant_versions")
+    history.repartition(8, "merchant_id").sortWithinPartitions("merchant_id", "version_no").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*history.columns)
+
+
+def merchant_brand_changes(spark: SparkSession, root: str, s: JobSettings = DEFAULT, moment: str = "2025-10-27 00:00:00") -> DataFrame:
+    """Outlets renamed after the snapshot, with the rollup orders that carry the old brand."""
+    src = Sources(spark, root)
+    merchants = src.merchants()
+    changed = outlets.brand_changes(merchants, outlets.snapshot_as_of(merchants, src.merchant_updates(), moment))
+    orders = (
+        qualifying_bookings(src.bookings(), s.history_start, s.history_end, s.city_id, s.state)
+        .groupBy("merchant_id")
+        .agg(F.count(F.lit(1)).alias("rollup_orders"))
+    )
+    return changed.join(orders, on="merchant_id", how="left").select(
+        "merchant_id", "business_name_before", "business_name_after", F.coalesce("rollup_orders", F.lit(0)).cast("long").alias("rollup_orders")
+    )
+
+
+def merchant_cuisine_tags(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return outlets.cuisine_tags(Sources(spark, root).merchants())
+
+
+def cuisine_tag_catalog(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return outlets.tag_catalog(outlets.cuisine_tags(Sources(spark, root).merchants()))
+
+
+def brand_name_variants(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return outlets.brand_name_variants(Sources(spark, root).merchants())
+
+
+def weekly_rollup_point_in_time(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """The weekly rollup where each order carries the brand and cuisine text valid when it was placed."""
+    src = Sources(spark, root)
+    orders = qualifying_bookings(src.bookings(), s.history_start, s.history_end, s.city_id, s.state)
+    history = outlets.versions(src.merchants(), src.merchant_updates())
+    return aggregate_rollup(outlets.attach_versions(orders, history, src.cities()))
