@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
 from weekcohort.operators import lifecycle as lc
-from weekcohort.operators import outlets, quality
+from weekcohort.operators import kpis, outlets, quality, retention
 from weekcohort.operators.rollup import aggregate_rollup, qualifying_bookings
 from weekcohort.operators.rollup import weekly_rollup as build_rollup
 from weekcohort.operators.segments import BRAND, CUISINE
@@ -501,3 +501,56 @@ def weekly_rollup_point_in_time(spark: SparkSession, root: str, s: JobSettings =
     orders = qualifying_bookings(src.bookings(), s.history_start, s.history_end, s.city_id, s.state)
     history = outlets.versions(src.merchants(), src.merchant_updates())
     return aggregate_rollup(outlets.attach_versions(orders, history, src.cities()))
+
+
+# --- weekly KPIs, sketches and top lists ---------------------------------------------
+
+
+def _history_last_day(s: JobSettings) -> dt.date:
+    return dates.add_weeks(dates.monday_of(s.history_end), 1) - dt.timedelta(days=1)
+
+
+def brand_weekly_kpis(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return kpis.weekly_kpis(_history_rollup(Sources(spark, root), s), "business_name")
+
+
+def cuisine_weekly_kpis(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return kpis.weekly_kpis(_history_rollup(Sources(spark, root), s), "cuisine", promo_share=False)
+
+
+def approx_customers_by_brand_week(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    sketches = kpis.customer_sketches(_history_rollup(Sources(spark, root), s), "business_name")
+    return kpis.approx_customers(sketches, "business_name")
+
+
+def approx_customers_by_cuisine_week(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    sketches = kpis.customer_sketches(_history_rollup(Sources(spark, root), s), "cuisine")
+    return kpis.approx_customers(sketches, "cuisine")
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    return kpis.order_value_quantiles(Sources(spark, root).bookings(), s.history_start, _history_last_day(s), s.state)
+
+
+def top_brands_by_new_customers(spark: SparkSession, root: str, s: JobSettings = DEFAULT, k: int = 5) -> DataFrame:
+    src = Sources(spark, root)
+    firsts = lc.first_order_rows(src.bookings(), src.first_bookings(), src.merchants(), s.history_start, dates.monday_of(s.history_end))
+    return kpis.top_per_week(kpis.new_customers_by_brand(firsts), "new_customers", "business_name", k)
+
+
+def top_cuisines_by_gmv(spark: SparkSession, root: str, s: JobSettings = DEFAULT, k: int = 10) -> DataFrame:
+    weekly = kpis.weekly_kpis(_history_rollup(Sources(spark, root), s), "cuisine", promo_share=False)
+    ranked = weekly.where(dates.weeks_between("week_of", s.history_start, s.history_end) & F.col("gmv_usd").isNotNull())
+    return kpis.top_per_week(ranked, "gmv_usd", "cuisine", k).select("week_of", "rank", "cuisine", "gmv_usd")
+
+
+def new_customer_retention(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    src = Sources(spark, root)
+    return retention.retention_cohorts(src.bookings(), src.first_bookings(), s.history_start, _history_last_day(s), 12, s.state)
+
+
+def first_order_reorder_by_brand(spark: SparkSession, root: str, s: JobSettings = DEFAULT, last_first_order: dt.date = dt.date(2025, 9, 28)) -> DataFrame:
+    src = Sources(spark, root)
+    return retention.first_order_reorders(
+        src.bookings(), src.first_bookings(), src.merchants(), s.history_start, last_first_order, s.active_days, s.state
+    )
