@@ -12,9 +12,10 @@ Writes replace whole requested weeks and leave every other week as it was:
   request skips finished weeks; a week that was being written when the job
   stopped is simply written again, replacing its partial files.
 
-The rows to store are first written once to a staging folder, so the
-per-week commits read that materialized result instead of recomputing the
-plan, and the lineage stays short however many weeks are committed.
+For the week-by-week commits the rows are first written once to a staging
+folder, so each commit reads that materialized result instead of
+recomputing the plan, and the lineage stays short however many weeks are
+committed.
 """
 
 from __future__ import annotations
@@ -68,6 +69,17 @@ def _empty_like(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([], df.select(*data_cols).schema)
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Group rows of one week into few output files.
+
+    A rebalance on the partition column lets adaptive execution size the
+    write tasks: small weeks share a task and file, while a week larger than
+    the advisory partition size is split over several tasks instead of
+    landing in one.
+    """
+    return df.hint("rebalance", PARTITION)
+
+
 def _week_path(path: str, week: dt.date) -> str:
     return f"{path.rstrip('/')}/{PARTITION}={week.isoformat()}"
 
@@ -75,7 +87,7 @@ def _week_path(path: str, week: dt.date) -> str:
 def _stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to a staging folder beside ``path`` and return it read back."""
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+    clustered(df).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     return df.sparkSession.read.parquet(staging)
 
 
@@ -86,17 +98,25 @@ def weeks_present(df: DataFrame, weeks: Sequence[dt.date]) -> set[dt.date]:
 
 
 def write_weeks(df: DataFrame, path: str, weeks: Sequence[dt.date]) -> None:
-    """Store the rows of ``weeks`` under ``path``, replacing exactly those weeks."""
+    """Store the rows of ``weeks`` under ``path``, replacing exactly those weeks.
+
+    One job writes every requested week that has rows (dynamic partition
+    overwrite leaves all other partitions alone). Requested weeks that
+    received no rows are then found from the stored partition values (a
+    footer-only scan) and overwritten with an empty partition.
+    """
     weeks = sorted(set(weeks))
-    staged = _stage(df.where(F.col(PARTITION).isin(weeks)), path)
     (
-        staged.write.mode("overwrite")
+        clustered(df.where(F.col(PARTITION).isin(weeks)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    for week in sorted(set(weeks) - weeks_present(staged, weeks)):
-        _empty_like(staged).write.mode("overwrite").parquet(_week_path(path, week))
+    stored = df.sparkSession.read.parquet(path)
+    empty = sorted(set(weeks) - weeks_present(stored, weeks))
+    for week in empty:
+        _empty_like(df).write.mode("overwrite").parquet(_week_path(path, week))
 
 
 def finished_weeks(spark: SparkSession, path: str, request: str) -> set[dt.date]:
