@@ -4,7 +4,7 @@ Tables are Parquet folders partitioned by ``partition_date`` (a Monday).
 Writes replace whole requested weeks and leave every other week as it was:
 
 * ``write_weeks`` replaces all requested weeks in one job with dynamic
-  partition overwrite, then overwrites each requested week that has no rows
+  partition overwrite, then overwrites each requested week that got no rows
   with an empty partition, so stale rows of that week disappear too.
 * ``write_weeks_resumable`` commits week by week and records each finished
   week in a progress log beside the data (``_progress``, ignored by readers
@@ -24,6 +24,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,22 +101,28 @@ def weeks_present(df: DataFrame, weeks: Sequence[dt.date]) -> set[dt.date]:
 def write_weeks(df: DataFrame, path: str, weeks: Sequence[dt.date]) -> None:
     """Store the rows of ``weeks`` under ``path``, replacing exactly those weeks.
 
-    One job writes every requested week that has rows (dynamic partition
-    overwrite leaves all other partitions alone). Requested weeks that
-    received no rows are then found from the stored partition values (a
-    footer-only scan) and overwritten with an empty partition.
+    The rows are computed once and kept (memory, spilling to disk) while one
+    job writes every requested week that has rows (dynamic partition
+    overwrite leaves all other partitions alone) and a small aggregate finds
+    which requested weeks got no rows; those are then overwritten with an
+    empty partition so that stale rows of the week disappear too. Lost
+    cached blocks are recomputed from the plan, so an executor loss changes
+    nothing.
     """
     weeks = sorted(set(weeks))
-    (
-        clustered(df.where(F.col(PARTITION).isin(weeks)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-    stored = df.sparkSession.read.parquet(path)
-    empty = sorted(set(weeks) - weeks_present(stored, weeks))
-    for week in empty:
+    rows = df.where(F.col(PARTITION).isin(weeks)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = weeks_present(rows, weeks)
+        (
+            clustered(rows)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(path)
+        )
+    finally:
+        rows.unpersist()
+    for week in sorted(set(weeks) - present):
         _empty_like(df).write.mode("overwrite").parquet(_week_path(path, week))
 
 
