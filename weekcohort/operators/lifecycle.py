@@ -84,8 +84,15 @@ def first_order_cohort(
     return rows.select(*segment.keys, "week_of", F.lit(1).alias("first_gf_indicator"))
 
 
-def rollup_weeks(rollup: DataFrame, first_week: dt.date, last_week: dt.date) -> DataFrame:
-    """Rollup rows of a closed range of weeks; on a stored rollup this prunes partitions."""
+def rollup_weeks(rollup, first_week: dt.date, last_week: dt.date) -> DataFrame:
+    """Rollup rows of a closed range of weeks.
+
+    ``rollup`` is a rollup DataFrame (on a stored rollup the filter prunes
+    partitions) or a source with a ``weeks(first, last)`` method that builds
+    just those weeks.
+    """
+    if hasattr(rollup, "weeks") and not isinstance(rollup, DataFrame):
+        return rollup.weeks(first_week, last_week)
     return rollup.where(dates.weeks_between("partition_date", first_week, last_week))
 
 
@@ -153,16 +160,20 @@ def label_current(
     active_days: int = 28,
     lookback_weeks: int = 8,
     weight_first_orders: bool = True,
+    known_customers_only: bool = False,
 ) -> DataFrame:
     """One labelled row per pair seen in week W, with current and lookback totals.
 
     ``current_*`` are the pair's week-W sums, multiplied by k squared for a
     first-order pair with k cohort rows (``weight_first_orders``). ``past_*``
     are its lookback sums, NULL without a lookback row. ``gap_days`` is W
-    minus the last lookback date.
+    minus the last lookback date. ``known_customers_only`` drops pairs with
+    a NULL customer.
     """
     keys = segment.keys
     current = current_pairs(rollup, week, segment)
+    if known_customers_only:
+        current = current.where(F.col("passenger_id").isNotNull())
     past = lookback(rollup, week, segment, lookback_weeks).select(
         *keys,
         F.col("max_date_local").alias("past_max_date_local"),

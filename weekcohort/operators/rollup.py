@@ -118,3 +118,25 @@ def merge_rollup(partials: DataFrame) -> DataFrame:
         F.min("min_date_local").alias("min_date_local"),
         F.max("max_date_local").alias("max_date_local"),
     ).withColumn("partition_date", F.col("week_of"))
+
+
+class RollupSource:
+    """Rollup weeks on demand, computed from bookings with a date range tight to the weeks asked for.
+
+    Report stages ask for different weeks (the report week, the lookback);
+    building each from exactly its own order dates keeps the Parquet scan
+    to those days, which a filter on the derived ``week_of`` could not do.
+    A stored rollup needs no source: filtering its partition column prunes the scan.
+    """
+
+    def __init__(self, bookings: DataFrame, merchants: DataFrame, city_id: int | None = 10, state: str = "COMPLETED"):
+        self.bookings, self.merchants, self.city_id, self.state = bookings, merchants, city_id, state
+
+    def weeks(self, first_week: dt.date, last_week: dt.date) -> DataFrame:
+        last_day = dates.monday_of(last_week) + dt.timedelta(days=6)
+        orders = self.bookings.where(
+            dates.dated_between(self.bookings, dates.monday_of(first_week), last_day)
+            & (F.col("booking_state_simple") == F.lit(self.state))
+            & (F.col("city_id") == F.lit(self.city_id) if self.city_id is not None else F.lit(True))
+        )
+        return aggregate_rollup(attach_merchants(orders, self.merchants))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from weekcohort.functions import dates
 from weekcohort.operators import lifecycle as lc
 from weekcohort.operators import kpis, outlets, quality, retention
-from weekcohort.operators.rollup import aggregate_rollup, qualifying_bookings
+from weekcohort.operators.rollup import RollupSource, aggregate_rollup, qualifying_bookings
 from weekcohort.operators.rollup import weekly_rollup as build_rollup
 from weekcohort.operators.segments import BRAND, CUISINE
 from weekcohort.plans import backfill, reports, runs
@@ -48,11 +48,9 @@ class JobSettings:
 DEFAULT = JobSettings()
 
 
-def _report_rollup(src: Sources, week: dt.date, s: JobSettings) -> DataFrame:
-    """The rollup weeks a report for ``week`` reads: W-8 through W."""
-    return build_rollup(
-        src.bookings(), src.merchants(), dates.add_weeks(week, -s.lookback_weeks), week, s.city_id, s.state
-    )
+def _report_rollup(src: Sources, week: dt.date, s: JobSettings) -> RollupSource:
+    """The rollup a report for ``week`` reads, built per stage for exactly the weeks it needs."""
+    return RollupSource(src.bookings(), src.merchants(), s.city_id, s.state)
 
 
 def _history_rollup(src: Sources, s: JobSettings) -> DataFrame:

@@ -93,9 +93,10 @@ def platform_lifecycle(
 ) -> DataFrame:
     """One row for the whole platform: a pair is just a customer; current sums are never weighted."""
     require_monday(week)
-    known = rollup.where(F.col("passenger_id").isNotNull())
     cohort = lc.first_order_cohort(bookings, first_bookings, merchants, week, PLATFORM)
-    labelled = lc.label_current(known, cohort, week, PLATFORM, active_days, lookback_weeks, weight_first_orders=False)
+    labelled = lc.label_current(
+        rollup, cohort, week, PLATFORM, active_days, lookback_weeks, weight_first_orders=False, known_customers_only=True
+    )
     return label_matrix(labelled, ["week_of"], CURRENT_LABELS, CURRENT_MEASURES)
 
 
