@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
 from weekcohort.operators import lifecycle as lc
-from weekcohort.operators import kpis, outlets, quality, retention
+from weekcohort.operators import churn_risk, kpis, outlets, quality, retention
 from weekcohort.operators.rollup import RollupSource, aggregate_rollup, qualifying_bookings
 from weekcohort.operators.rollup import weekly_rollup as build_rollup
 from weekcohort.operators.segments import BRAND, CUISINE
@@ -552,3 +552,15 @@ def first_order_reorder_by_brand(spark: SparkSession, root: str, s: JobSettings
     return retention.first_order_reorders(
         src.bookings(), src.first_bookings(), src.merchants(), s.history_start, last_first_order, s.active_days, s.state
     )
+
+
+# --- churn risk -----------------------------------------------------------------------
+
+
+def churn_risk_score(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Churn probability of each pair that ordered in the last history week, learned from earlier weeks."""
+    src = Sources(spark, root)
+    return churn_risk.churn_risk(
+        _history_rollup(src, s), src.bookings(), src.first_bookings(), src.merchants(),
+        s.backfill_first, dates.monday_of(s.history_end), s.lookback_weeks,
+    )
