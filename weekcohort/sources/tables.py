@@ -48,26 +48,32 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str]
 
 
 class Sources:
-    """The input tables of one data folder, read lazily and checked on first use."""
+    """The input tables of one data folder, each read and checked once, lazily, on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     def bookings(self) -> DataFrame:
-        return read_table(self.spark, self.root, "bookings")
+        return self.table("bookings")
 
     def merchants(self) -> DataFrame:
-        return read_table(self.spark, self.root, "merchants")
+        return self.table("merchants")
 
     def first_bookings(self) -> DataFrame:
-        return read_table(self.spark, self.root, "first_bookings")
+        return self.table("first_bookings")
 
     def merchant_updates(self) -> DataFrame:
-        return read_table(self.spark, self.root, "merchant_updates")
+        return self.table("merchant_updates")
 
     def cities(self) -> DataFrame:
-        return read_table(self.spark, self.root, "cities")
+        return self.table("cities")
 
 
 def schema_report(tables: dict[str, DataFrame], expected: dict[str, T.StructType] | None = None) -> DataFrame:
