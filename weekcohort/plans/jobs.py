@@ -564,3 +564,13 @@ def churn_risk_score(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -
         _history_rollup(src, s), src.bookings(), src.first_bookings(), src.merchants(),
         s.backfill_first, dates.monday_of(s.history_end), s.lookback_weeks,
     )
+
+
+def approx_brand_customers_over_history(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Approximate distinct customers per brand over all history weeks, by unioning the weekly sketches.
+
+    The weekly sketches are what a dashboard stores; any range of weeks is
+    answered from them without rereading the rollup.
+    """
+    sketches = kpis.customer_sketches(_history_rollup(Sources(spark, root), s), "business_name")
+    return kpis.approx_customers_over_weeks(sketches, s.history_start, dates.add_weeks(s.history_end, 1), "business_name")
