@@ -574,3 +574,12 @@ def approx_brand_customers_over_history(spark: SparkSession, root: str, s: JobSe
     """
     sketches = kpis.customer_sketches(_history_rollup(Sources(spark, root), s), "business_name")
     return kpis.approx_customers_over_weeks(sketches, s.history_start, dates.add_weeks(s.history_end, 1), "business_name")
+
+
+def cuisine_label_history(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Every customer-cuisine lifecycle label of every report week, current and lapsed."""
+    src = Sources(spark, root)
+    return backfill.label_history(
+        _backfill_rollup(src, s), src.bookings(), src.first_bookings(), src.merchants(),
+        s.backfill_first, s.backfill_last, CUISINE, s.active_days, s.lookback_weeks,
+    )
