@@ -133,10 +133,12 @@ class RollupSource:
         self.bookings, self.merchants, self.city_id, self.state = bookings, merchants, city_id, state
 
     def weeks(self, first_week: dt.date, last_week: dt.date) -> DataFrame:
-        last_day = dates.monday_of(last_week) + dt.timedelta(days=6)
-        orders = self.bookings.where(
-            dates.dated_between(self.bookings, dates.monday_of(first_week), last_day)
-            & (F.col("booking_state_simple") == F.lit(self.state))
-            & (F.col("city_id") == F.lit(self.city_id) if self.city_id is not None else F.lit(True))
-        )
-        return aggregate_rollup(attach_merchants(orders, self.merchants))
+        """Rollup rows of the whole weeks ``first_week`` through ``last_week``."""
+        return self.days(dates.monday_of(first_week), dates.monday_of(last_week) + dt.timedelta(days=6))
+
+    def days(self, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        """Rollup rows built from the orders dated ``first_day`` through ``last_day``."""
+        condition = dates.dated_between(self.bookings, first_day, last_day) & (F.col("booking_state_simple") == F.lit(self.state))
+        if self.city_id is not None:
+            condition = condition & (F.col("city_id") == F.lit(self.city_id))
+        return aggregate_rollup(attach_merchants(self.bookings.where(condition), self.merchants))

@@ -69,24 +69,34 @@ def _store_week(df: DataFrame, spark: SparkSession, name: str, week: dt.date) ->
 # --- the rollup ---------------------------------------------------------------
 
 
+def _store_history_rollup(spark: SparkSession, src: Sources, s: JobSettings, city_id: int | None, name: str) -> DataFrame:
+    """Store the requested history weeks, then return them read back plus the one-day trailing week.
+
+    Consumers read the stored partitions instead of recomputing the rollup
+    from bookings; the trailing week (the Monday after the last requested
+    week) is built from that single day's bookings.
+    """
+    path = store.new_run_dir(spark, name)
+    rollup = build_rollup(src.bookings(), src.merchants(), s.history_start, s.history_end, city_id, s.state)
+    store.write_weeks(rollup, path, dates.mondays(s.history_start, s.history_end))
+    tail = RollupSource(src.bookings(), src.merchants(), city_id, s.state).days(
+        *[dates.add_weeks(dates.monday_of(s.history_end), 1)] * 2
+    )
+    return store.read_weeks(spark, path, schema=ROLLUP).unionByName(tail.select(*ROLLUP.fieldNames()))
+
+
 def weekly_rollup(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Weekly city rollup over the history; stores the requested weeks and returns all rows.
 
     The returned rows include the one-day week after the last requested week;
     the stored table holds only the requested weeks.
     """
-    src = Sources(spark, root)
-    rollup = _history_rollup(src, s)
-    store.write_weeks(rollup, store.new_run_dir(spark, "weekly_rollup"), dates.mondays(s.history_start, s.history_end))
-    return rollup
+    return _store_history_rollup(spark, Sources(spark, root), s, s.city_id, "weekly_rollup")
 
 
 def weekly_rollup_all_cities(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
     """The weekly rollup of every city at once; stores the requested weeks and returns all rows."""
-    src = Sources(spark, root)
-    rollup = build_rollup(src.bookings(), src.merchants(), s.history_start, s.history_end, None, s.state)
-    store.write_weeks(rollup, store.new_run_dir(spark, "weekly_rollup_all_cities"), dates.mondays(s.history_start, s.history_end))
-    return rollup
+    return _store_history_rollup(spark, Sources(spark, root), s, None, "weekly_rollup_all_cities")
 
 
 # --- lifecycle stages for one report week --------------------------------------
