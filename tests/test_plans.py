@@ -9,7 +9,7 @@ import pytest
 from weekcohort.operators.rollup import weekly_rollup
 from weekcohort.plans import jobs
 from weekcohort.sources import store
-from weekcohort.sources.tables import Sources
+from weekcohort.sources.tables import Sources, broadcast_if_small
 
 
 def plan_text(df) -> str:
@@ -67,3 +67,18 @@ def test_no_python_evaluation_or_cartesian_product(spark, root, name):
     text = plan_text(getattr(jobs, name)(spark, root))
     for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert operator not in text, operator
+
+
+def test_broadcast_only_after_the_size_check(spark, root):
+    src = Sources(spark, root)
+    cities = src.cities().select("city_id", "utc_offset_minutes")
+    bookings = src.bookings().select("city_id", "booking_code")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = bookings.join(broadcast_if_small(cities), on="city_id", how="left")
+        too_large = bookings.join(broadcast_if_small(cities, max_rows=3), on="city_id", how="left")
+        assert "BroadcastHashJoin" in plan_text(small)
+        assert "BroadcastHashJoin" not in plan_text(too_large)
+        assert small.count() == too_large.count() == bookings.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
 from weekcohort.functions.tags import explode_tags, strip_whitespace
+from weekcohort.sources.tables import broadcast_if_small
 
 ATTRIBUTES = ["business_name", "outlet_name", "primary_cuisine_names", "city_id"]
 DIMENSION = ["merchant_id", *ATTRIBUTES, "last_change_id"]
@@ -116,7 +117,7 @@ def attach_versions(bookings: DataFrame, merchant_versions: DataFrame, cities: D
     of candidate versions, and a hot outlet's partition is split by adaptive
     skew handling rather than gathered in one task.
     """
-    offsets = F.broadcast(cities.select("city_id", "utc_offset_minutes"))
+    offsets = broadcast_if_small(cities.select("city_id", "utc_offset_minutes"))
     placed = bookings.join(offsets, on="city_id", how="left").withColumn(
         "order_instant", dates.local_to_instant(F.col("date_local"), F.col("utc_offset_minutes"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
 from weekcohort.sources.ingest import EARLIEST_DATE
+from weekcohort.sources.tables import broadcast_if_small
 
 VALID_STATES = ["COMPLETED", "CANCELLED", "FAILED", "UNALLOCATED"]
 
@@ -25,13 +26,13 @@ def late_rows_by_week(bookings: DataFrame, cities: DataFrame) -> DataFrame:
     """Per order week: rows, rows that arrived after the week closed, and the longest delay in hours.
 
     A week closes at the following Monday 00:00 local time of the row's city.
-    ``cities`` is a fixed eight-row dimension, so it is broadcast.
+    ``cities`` is a small dimension; it is broadcast once a count confirms that.
     """
     dated = bookings.where(
         F.col("date_local").isNotNull()
         & (F.col("date_local") >= F.lit(f"{EARLIEST_DATE.isoformat()} 00:00:00").cast("timestamp_ntz"))
     )
-    offsets = F.broadcast(cities.select("city_id", "utc_offset_minutes"))
+    offsets = broadcast_if_small(cities.select("city_id", "utc_offset_minutes"))
     rows = dated.join(offsets, on="city_id", how="left")
     week = dates.week_start(dates.order_date(rows))
     close_local = F.date_add(week, 7).cast("timestamp_ntz")
@@ -55,7 +56,7 @@ def late_rows_by_week(bookings: DataFrame, cities: DataFrame) -> DataFrame:
 def booking_quality_by_week(bookings: DataFrame, merchants: DataFrame, cities: DataFrame) -> DataFrame:
     """Per order week (NULL for rows without a date): counts of each defect that affects the reports."""
     known = merchants.select("merchant_id", F.lit(True).alias("known_merchant")).distinct()
-    names = F.broadcast(cities.select("city_id", F.col("city_name").alias("canonical_name")))
+    names = broadcast_if_small(cities.select("city_id", F.col("city_name").alias("canonical_name")))
     rows = bookings.join(known, on="merchant_id", how="left").join(names, on="city_id", how="left")
     week = dates.week_start(dates.order_date(rows))
     mismatch = F.col("city_name").isNull() | F.col("canonical_name").isNull() | (F.col("city_name") != F.col("canonical_name"))

@@ -31,6 +31,20 @@ def check_columns(df: DataFrame, expected: T.StructType, table: str, required: I
     return df
 
 
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast only once a count shows it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large table is
+    cheap. Beyond the bound the frame is returned unmarked and Spark plans a
+    shuffle join (or its own broadcast, if its size estimate allows one).
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

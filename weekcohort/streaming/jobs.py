@@ -24,6 +24,7 @@ from weekcohort.functions import dates
 from weekcohort.operators import outlets
 from weekcohort.operators.rollup import aggregate_rollup, attach_merchants, merge_rollup, qualifying_bookings
 from weekcohort.sources.schemas import ROLLUP_KEY
+from weekcohort.sources.tables import broadcast_if_small
 from weekcohort.streaming import sinks
 
 
@@ -34,14 +35,18 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str, trigger: dict
     return writer.start()
 
 
-def accept_on_time(rows: DataFrame, cities: DataFrame, grace_days: int = 7) -> DataFrame:
+def city_offsets(cities: DataFrame) -> DataFrame:
+    """Each city's UTC offset, marked for broadcast once its size is checked."""
+    return broadcast_if_small(cities.select("city_id", "utc_offset_minutes"))
+
+
+def accept_on_time(rows: DataFrame, offsets: DataFrame, grace_days: int = 7) -> DataFrame:
     """Rows that arrived at most ``grace_days`` after their order week closed.
 
-    A week closes at the following Monday 00:00 local time of the row's city.
-    The rule depends only on the row, so the accepted set does not depend on
-    how the stream was cut into batches.
+    A week closes at the following Monday 00:00 local time of the row's city
+    (``offsets`` from ``city_offsets``). The rule depends only on the row, so
+    the accepted set does not depend on how the stream was cut into batches.
     """
-    offsets = F.broadcast(cities.select("city_id", "utc_offset_minutes"))
     placed = rows.join(offsets, on="city_id", how="left")
     close_local = F.date_add(dates.week_start(dates.order_date(placed)), 7).cast("timestamp_ntz")
     deadline = dates.local_to_instant(close_local, F.col("utc_offset_minutes")) + F.expr(f"INTERVAL {int(grace_days)} DAYS")
@@ -69,8 +74,10 @@ def start_weekly_rollup(
     Each batch stores its partial rollup by ``partition_date``; ``read_weekly_rollup`` merges them.
     """
 
+    offsets = city_offsets(cities)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = accept_on_time(qualifying_bookings(batch, start, end, city_id, state), cities, grace_days)
+        rows = accept_on_time(qualifying_bookings(batch, start, end, city_id, state), offsets, grace_days)
         partial = aggregate_rollup(attach_merchants(rows, merchants))
         sinks.write_batch(partial, table, batch_id, ("partition_date",))
 
