@@ -192,21 +192,42 @@ def label_history(
 def label_transitions(history: DataFrame, first_week: dt.date, last_week: dt.date, segment: Segment) -> DataFrame:
     """Per segment and week: pairs moving from last week's label to this week's (``'None'`` when absent).
 
-    Rows with a NULL key are left out, so each pair has at most one label per week.
+    Rows with a NULL key are left out, so each pair has at most one label per
+    week. One window over each pair's weeks (a single shuffle on the pair,
+    at most one row per week in a window partition) finds both moves of a
+    row: into its week from the previous week's label, and out of it into
+    ``'None'`` when the pair has no label the week after.
     """
     keys = segment.keys
     known = history.where(_keys_known(segment))
-    before = known.select(*keys, F.date_add("week_of", 7).alias("week_of"), F.col("pax_label").alias("from_label"))
-    after = known.select(*keys, "week_of", F.col("pax_label").alias("to_label"))
-    moves = before.join(after, on=[*keys, "week_of"], how="full_outer").where(
-        dates.weeks_between("week_of", first_week, last_week)
+    pair = Window.partitionBy(*keys).orderBy("week_of")
+    rows = known.select(
+        segment.column,
+        "week_of",
+        "pax_label",
+        F.lag("week_of").over(pair).alias("prev_week"),
+        F.lag("pax_label").over(pair).alias("prev_label"),
+        F.lead("week_of").over(pair).alias("next_week"),
+    )
+    none = F.lit("None")
+    into = F.struct(
+        F.col("week_of").alias("week_of"),
+        F.when(F.col("prev_week") == F.date_sub("week_of", 7), F.col("prev_label")).otherwise(none).alias("from_label"),
+        F.col("pax_label").alias("to_label"),
+    )
+    leaves = F.coalesce(F.col("next_week") != F.date_add("week_of", 7), F.lit(True))
+    out = F.when(
+        leaves,
+        F.struct(F.date_add("week_of", 7).alias("week_of"), F.col("pax_label").alias("from_label"), none.alias("to_label")),
     )
+    moves = rows.select(segment.column, F.inline(F.filter(F.array(into, out), lambda m: m.isNotNull())))
     return (
-        moves.select(
+        moves.where(dates.weeks_between("week_of", first_week, last_week))
+        .select(
             segment.column,
             "week_of",
-            F.coalesce("from_label", F.lit("None")).alias("from_label"),
-            F.coalesce("to_label", F.lit("None")).alias("to_label"),
+            F.coalesce("from_label", none).alias("from_label"),
+            F.coalesce("to_label", none).alias("to_label"),
         )
         .groupBy(segment.column, "week_of", "from_label", "to_label")
         .agg(F.count(F.lit(1)).alias("pairs"))
