@@ -55,8 +55,7 @@ def shared_dir(spark: SparkSession) -> str:
 
         folder = tempfile.mkdtemp(prefix="weekcohort-")
         spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored tables")
 
 
