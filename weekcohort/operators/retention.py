@@ -82,7 +82,11 @@ def first_order_reorders(
     A reorder is a completed booking with another code at an outlet of the
     same brand, 1 to ``within_days`` days after the first order's date. The
     join is on customer and brand, so each first order meets only that
-    customer's orders at that brand.
+    customer's orders at that brand. Completed bookings are first reduced to
+    one row per customer, outlet and day holding the lowest and highest code
+    (a day has a code other than the first order's exactly when one of the
+    two differs from it), so a customer with a huge share of the bookings
+    reaches the join as at most one row per outlet and day, combined map-side.
     """
     dim = merchants.select("merchant_id", *MERCHANT_ATTRIBUTES)
     firsts = (
@@ -93,16 +97,22 @@ def first_order_reorders(
         .distinct()
     )
     completed = (
-        bookings.where((F.col("booking_state_simple") == F.lit(state)) & F.col("date_local").isNotNull())
-        .select("passenger_id", "booking_code", "merchant_id", dates.order_date(bookings).alias("order_date"))
+        bookings.where(
+            (F.col("booking_state_simple") == F.lit(state))
+            & F.col("date_local").isNotNull()
+            & F.col("passenger_id").isNotNull()
+            & F.col("booking_code").isNotNull()
+        )
+        .groupBy("passenger_id", "merchant_id", dates.order_date(bookings).alias("order_date"))
+        .agg(F.min("booking_code").alias("low_code"), F.max("booking_code").alias("high_code"))
         .join(dim, on="merchant_id", how="inner")
-        .select("passenger_id", "business_name", "booking_code", "order_date")
+        .select("passenger_id", "business_name", "order_date", "low_code", "high_code")
     )
     gap = F.datediff(completed.order_date, firsts.first_date)
     cond = (
         (firsts.passenger_id == completed.passenger_id)
         & (firsts.business_name == completed.business_name)
-        & (completed.booking_code != firsts.first_code)
+        & ((completed.low_code != firsts.first_code) | (completed.high_code != firsts.first_code))
         & (gap >= 1)
         & (gap <= within_days)
     )
