@@ -82,3 +82,9 @@ def test_broadcast_only_after_the_size_check(spark, root):
         assert small.count() == too_large.count() == bookings.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["top_brands_by_new_customers", "top_cuisines_by_gmv"])
+def test_top_lists_limit_each_partition_before_the_shuffle(spark, root, name):
+    text = plan_text(getattr(jobs, name)(spark, root))
+    assert text.count("WindowGroupLimit") >= 2
