@@ -71,34 +71,76 @@ def booking_quality_by_week(bookings: DataFrame, merchants: DataFrame, cities: D
     )
 
 
-def fx_medians(bookings: DataFrame) -> DataFrame:
-    """Exact median exchange rate per city and order date.
+MEDIAN_ACCURACY = 10_000
 
-    Rates repeat heavily within a city and day, so rows are first counted per
-    distinct rate; the median is then located on that small histogram with a
-    running count, instead of buffering every row of a busy city-day in one task.
-    """
-    rated = bookings.where(F.col("fx_one_usd").isNotNull() & F.col("date_local").isNotNull()).select(
+
+def _rated_days(bookings: DataFrame) -> DataFrame:
+    return bookings.where(F.col("fx_one_usd").isNotNull() & F.col("date_local").isNotNull()).select(
         "city_id", dates.order_date(bookings).alias("order_date"), "fx_one_usd"
     )
-    hist = rated.groupBy("city_id", "order_date", "fx_one_usd").agg(F.count(F.lit(1)).alias("n"))
-    day = Window.partitionBy("city_id", "order_date")
-    running = day.orderBy("fx_one_usd").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        "*",
-        F.sum("n").over(running).alias("upto"),
-        F.sum("n").over(day).alias("total"),
-    ).withColumn("before", F.col("upto") - F.col("n"))
-    # Middle positions (1-based): lo = floor((total + 1) / 2), hi = floor(total / 2) + 1.
+
+
+def _middle_rates(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Rates at the two middle positions of each group from per-rate counts.
+
+    ``hist`` holds ``keys, fx_one_usd, n`` plus ``below`` (rows of the group
+    ranked before every rate in ``hist``) and ``total`` (rows of the group).
+    Middle positions (1-based): lo = floor((total + 1) / 2), hi = floor(total / 2) + 1.
+    A rate is NULL when its position is not covered by ``hist``.
+    """
+    running = Window.partitionBy(*keys).orderBy("fx_one_usd").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select("*", (F.col("below") + F.sum("n").over(running)).alias("upto")).withColumn(
+        "before", F.col("upto") - F.col("n")
+    )
     lo = F.floor((F.col("total") + 1) / 2)
     hi = F.floor(F.col("total") / 2) + 1
 
     def rate_at(position):
         return F.max(F.when((F.col("before") < position) & (F.col("upto") >= position), F.col("fx_one_usd")))
 
-    return ranked.groupBy("city_id", "order_date").agg(
-        ((rate_at(lo) + rate_at(hi)) / 2).alias("median_fx")
+    return ranked.groupBy(*keys).agg(rate_at(lo).alias("lo_rate"), rate_at(hi).alias("hi_rate"))
+
+
+def fx_medians(bookings: DataFrame, accuracy: int = MEDIAN_ACCURACY, margin: float | None = None) -> DataFrame:
+    """Exact median exchange rate per city and order date.
+
+    A city-day can hold a large share of all rows with nearly as many distinct
+    rates, so no group is ranked whole in one task. A mergeable quantile
+    summary (combined map-side) brackets the middle ranks with the band
+    ``[q(0.5 - margin), q(0.5 + margin)]``; only rows inside the band are
+    counted per rate and ranked, offset by the rows below it. The summary's
+    rank error is at most ``1 / accuracy`` of the group, so the default margin
+    of twice that covers the middle; a group whose middle positions still fall
+    outside its band is answered exactly from its full per-rate counts.
+    """
+    keys = ["city_id", "order_date"]
+    rated = _rated_days(bookings)
+    d = 2.0 / accuracy if margin is None else margin
+    bounds = rated.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.percentile_approx("fx_one_usd", [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("q"),
+    ).select(*keys, "total", F.col("q")[0].alias("band_low"), F.col("q")[1].alias("band_high"))
+    placed = rated.join(bounds, on=keys, how="inner")
+    in_band = (F.col("fx_one_usd") >= F.col("band_low")) & (F.col("fx_one_usd") <= F.col("band_high"))
+    below = placed.groupBy(*keys).agg(_count_if(F.col("fx_one_usd") < F.col("band_low")).alias("below"))
+    band = (
+        placed.where(in_band)
+        .groupBy(*keys, "fx_one_usd", "total")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(below, on=keys, how="inner")
+    )
+    middle = _middle_rates(band, keys)
+    resolved = middle.where(F.col("lo_rate").isNotNull() & F.col("hi_rate").isNotNull())
+    unresolved = bounds.select(*keys, "total").join(resolved.select(*keys), on=keys, how="left_anti")
+    full = (
+        rated.join(unresolved.select(*keys), on=keys, how="left_semi")
+        .groupBy(*keys, "fx_one_usd")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(unresolved, on=keys, how="inner")
+        .withColumn("below", F.lit(0).cast("long"))
     )
+    answered = resolved.unionByName(_middle_rates(full, keys))
+    return answered.select(*keys, ((F.col("lo_rate") + F.col("hi_rate")) / 2).alias("median_fx"))
 
 
 def fx_rate_anomalies(bookings: DataFrame, low: float = 0.95, high: float = 1.05) -> DataFrame:
