@@ -71,7 +71,7 @@ def booking_quality_by_week(bookings: DataFrame, merchants: DataFrame, cities: D
     )
 
 
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 1_000
 
 
 def _rated_days(bookings: DataFrame) -> DataFrame:
@@ -85,10 +85,13 @@ def _middle_rates(hist: DataFrame, keys: list[str]) -> DataFrame:
 
     ``hist`` holds ``keys, fx_one_usd, n`` plus ``below`` (rows of the group
     ranked before every rate in ``hist``) and ``total`` (rows of the group).
+    A row with a NULL rate counts ``n`` rows ranked first but names no rate.
     Middle positions (1-based): lo = floor((total + 1) / 2), hi = floor(total / 2) + 1.
     A rate is NULL when its position is not covered by ``hist``.
     """
-    running = Window.partitionBy(*keys).orderBy("fx_one_usd").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy(*keys).orderBy(F.col("fx_one_usd").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     ranked = hist.select("*", (F.col("below") + F.sum("n").over(running)).alias("upto")).withColumn(
         "before", F.col("upto") - F.col("n")
     )
@@ -120,14 +123,13 @@ def fx_medians(bookings: DataFrame, accuracy: int = MEDIAN_ACCURACY, margin: flo
         F.count(F.lit(1)).alias("total"),
         F.percentile_approx("fx_one_usd", [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("q"),
     ).select(*keys, "total", F.col("q")[0].alias("band_low"), F.col("q")[1].alias("band_high"))
-    placed = rated.join(bounds, on=keys, how="inner")
-    in_band = (F.col("fx_one_usd") >= F.col("band_low")) & (F.col("fx_one_usd") <= F.col("band_high"))
-    below = placed.groupBy(*keys).agg(_count_if(F.col("fx_one_usd") < F.col("band_low")).alias("below"))
+    placed = rated.join(bounds, on=keys, how="inner").where(F.col("fx_one_usd") <= F.col("band_high"))
+    # Rows below the band collapse into one slot with a NULL rate, which sorts first.
+    slot = F.when(F.col("fx_one_usd") >= F.col("band_low"), F.col("fx_one_usd"))
     band = (
-        placed.where(in_band)
-        .groupBy(*keys, "fx_one_usd", "total")
+        placed.groupBy(*keys, slot.alias("fx_one_usd"), "total")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(below, on=keys, how="inner")
+        .withColumn("below", F.lit(0).cast("long"))
     )
     middle = _middle_rates(band, keys)
     resolved = middle.where(F.col("lo_rate").isNotNull() & F.col("hi_rate").isNotNull())
