@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcohort.llm.shared import ship_package, small_batches, stored
@@ -26,7 +26,7 @@ FAMILIES = {
     "slavic": ("ru", "uk", "pl", "cs", "bg", "sk", "sr", "hr"),
 }
 FEATURES = 4096
-#: Documents of each language that the models are trained on.
+#: Documents of each language that the models are trained on, about; a smaller language gives all.
 SAMPLE_PER_LANGUAGE = 1500
 
 
@@ -76,17 +76,11 @@ class LanguageModel:
 
     @classmethod
     def train(cls, docs: DataFrame) -> LanguageModel:
-        """Fit on ``text, lang``, at most ``SAMPLE_PER_LANGUAGE`` documents of each language, picked by hash."""
+        """Fit on ``text, lang``, on about ``SAMPLE_PER_LANGUAGE`` documents of each language, picked by hash."""
         known = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-        pick = Window.partitionBy("lang").orderBy("_draw", "_crc")
-        picked = (
-            known.select("lang", F.xxhash64("text").alias("_draw"), F.crc32(F.col("text").cast("binary")).alias("_crc"))
-            .withColumn("_rank", F.row_number().over(pick))
-            .where(F.col("_rank") <= SAMPLE_PER_LANGUAGE)
-            .groupBy("lang")
-            .agg(F.max("_draw").alias("_most"))
-        )
-        sample = known.join(F.broadcast(picked), "lang").where(F.xxhash64("text") <= F.col("_most")).dropDuplicates(["lang", "text"])
+        share = known.groupBy("lang").agg((F.lit(float(SAMPLE_PER_LANGUAGE)) / F.count("*")).alias("_share"))
+        drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
+        sample = known.join(F.broadcast(share), "lang").where(drawn < F.col("_share")).select("lang", "text").distinct()
         rows = stored(features(sample, "lang"), "language-features")
         languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
         families = sorted({family(x) for x in languages})
@@ -144,7 +138,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in small_batches(whole, 1)):
+        for batch in (part for whole in batches for part in small_batches(whole, 1, 1 << 21)):
             names: list = ["und"] * batch.num_rows
             scores = np.zeros(batch.num_rows)
             at = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False)) if model.languages else []

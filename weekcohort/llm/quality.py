@@ -86,7 +86,7 @@ def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CLASSES**ORDER, np.int64)
-        for batch in (part for whole in batches for part in small_batches(whole, 0)):
+        for batch in (part for whole in batches for part in small_batches(whole, 0, 1 << 21)):
             codes, (low, high) = ngrams([t or "" for t in batch.column(0).to_pylist()])
             inside = np.zeros(len(codes) + 1, np.int64)
             np.add.at(inside, low, 1)
@@ -106,7 +106,7 @@ def perplexities(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", tex
     held = docs.sparkSession.sparkContext.broadcast(log_probabilities(table["code"].to_numpy(np.int64), table["n"].to_numpy(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in small_batches(whole, 2)):
+        for batch in (part for whole in batches for part in small_batches(whole, 2, 1 << 21)):
             codes, (low, high) = ngrams([t or "" for t in batch.column(2).to_pylist()])
             sums = np.concatenate(([0], np.cumsum(held.value[codes], dtype=np.float64)))
             size = high - low
