@@ -9,8 +9,12 @@ from weekcohort.llm.shared import stored
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
-    """Smallest neighbour of each node ``a``, itself included."""
-    return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    """Smallest neighbour of each node ``a``, itself included.
+
+    The sum makes ``a`` a new column, which Spark shuffles anew for a join. Only
+    between two fresh shuffles can it split the edges of a very common node.
+    """
+    return edges.groupBy("a").agg(F.min("b").alias("low")).select((F.col("a") + 0).alias("a"), F.least("a", "low").alias("low"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
