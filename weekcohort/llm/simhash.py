@@ -68,18 +68,24 @@ def _segment(i: int) -> Column:
     return F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << width) - 1))
 
 
+def _one_more(key: Column, width: int) -> Column:
+    """``key`` with each unset bit of its lowest ``width`` set in turn."""
+    ones = F.array(*[F.lit(1 << bit).cast("long") for bit in range(width)])
+    return F.transform(F.filter(ones, lambda one: key.bitwiseAND(one) == 0), lambda one: key.bitwiseOR(one))
+
+
 def _chains(flipped: bool) -> Column:
-    """Keys of the three chains that start at each segment; with ``flipped`` also those one set bit away."""
+    """Keys of the three chains that start at each segment; with ``flipped`` also those one set bit away.
+
+    Of two chains that differ in one bit, exactly one reaches the other by setting a bit.
+    """
     keys = []
     for i in range(3):
         width = SEGMENTS[(i + 1) % 3][1]
-        start = F.shiftleft(_segment(i), width).bitwiseOR(F.lit(i).cast("long") * (1 << 61))
-        own = start.bitwiseOR(_segment(i + 1))
-        keys.append(F.array(own))
+        key = F.shiftleft(_segment(i), width).bitwiseOR(_segment(i + 1)).bitwiseOR(F.lit(i << 61).cast("long"))
+        keys.append(F.array(key))
         if flipped:
-            ones = F.array(*[F.lit(1 << b).cast("long") for b in range(width)])
-            unset = F.filter(ones, lambda one, own=own: own.bitwiseAND(one) == 0)
-            keys.append(F.transform(unset, lambda one, own=own: own.bitwiseOR(one)))
+            keys.append(_one_more(key, width))
     return F.concat(*keys)
 
 
