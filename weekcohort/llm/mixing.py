@@ -132,8 +132,9 @@ def mixed_parts(placed: DataFrame, targets: DataFrame) -> DataFrame:
     )
     start = F.col("block") * BLOCK_WORDS
     first, last = F.greatest("at", start), F.least(F.col("at") + F.col("size"), start + F.col("words"))
+    # The slots come from a row for each source, so Spark takes them for few; they grow with the corpus.
     return (
-        blocks.join(mixed_slots(targets), ["source_no", "block"])
+        blocks.join(mixed_slots(targets).hint("merge"), ["source_no", "block"])
         .select("doc_id", (first - F.col("at")).alias("first"), (last - first).alias("words"), "shard", "slot")
         .where("words > 0")
     )
