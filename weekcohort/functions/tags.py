@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EDGE_WHITESPACE = r"^\s+|\s+$"
+_EDGE_WHITESPACE = r"^\p{javaWhitespace}+|\p{javaWhitespace}+$"
 
 
 def strip_whitespace(text: Column) -> Column:

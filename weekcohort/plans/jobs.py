@@ -411,11 +411,11 @@ def bookings_quarantine(spark: SparkSession, root: str, s: JobSettings = DEFAULT
     return ingest.quarantined(Sources(spark, root).bookings())
 
 
-def bookings_latest(spark: SparkSession, root: str, s: JobSettings = DEFAULT, buckets: int = 8) -> DataFrame:
+def bookings_latest(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
     """One row per booking code (latest copy), stored hash-partitioned and sorted by code, read back."""
     latest = ingest.latest_copies(Sources(spark, root).bookings())
     path = store.new_run_dir(spark, "bookings_latest")
-    latest.repartition(buckets, "booking_code").sortWithinPartitions("booking_code").write.mode("overwrite").parquet(path)
+    latest.repartition("booking_code").sortWithinPartitions("booking_code").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -463,7 +463,7 @@ def merchant_snapshot_as_of(spark: SparkSession, root: str, s: JobSettings = DEF
     src = Sources(spark, root)
     merged = outlets.snapshot_as_of(src.merchants(), src.merchant_updates(), moment)
     path = store.new_run_dir(spark, "merchants_as_of")
-    merged.repartition(8, "merchant_id").sortWithinPartitions("merchant_id").write.mode("overwrite").parquet(path)
+    merged.repartition("merchant_id").sortWithinPartitions("merchant_id").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*outlets.DIMENSION)
 
 
@@ -472,7 +472,7 @@ def merchant_versions(spark: SparkSession, root: str, s: JobSettings = DEFAULT)
     src = Sources(spark, root)
     history = outlets.versions(src.merchants(), src.merchant_updates())
     path = store.new_run_dir(spark, "merchant_versions")
-    history.repartition(8, "merchant_id").sortWithinPartitions("merchant_id", "version_no").write.mode("overwrite").parquet(path)
+    history.repartition("merchant_id").sortWithinPartitions("merchant_id", "version_no").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*history.columns)
 
 

@@ -14,6 +14,8 @@ arguments leaves the same stored data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +115,8 @@ def late_refresh(
     late_by_week = late_by_week.checkpoint()
     touched = sorted(r[0] for r in late_by_week.select("week_of").collect())
     if touched:
-        rebuilt = weekly_rollup(bookings, merchants, first_week, last_week, city_id, state)
+        in_touched = reduce(or_, [dates.dated_between(bookings, week, week + dt.timedelta(days=6)) for week in touched])
+        rebuilt = weekly_rollup(bookings.where(in_touched), merchants, first_week, last_week, city_id, state)
         store.write_weeks(rebuilt.where(F.col("partition_date").isin(touched)), path, touched)
     stored = store.read_weeks(spark, path, first_week, dates.add_weeks(dates.monday_of(last_week), 1))
     rows = stored.where(F.col("partition_date").isin(touched)).groupBy(F.col("partition_date").alias("week_of")).agg(
@@ -162,7 +165,7 @@ class ReconciliationError(AssertionError):
 
 def require_reconciled(report: DataFrame) -> DataFrame:
     """Fail when any week does not match; otherwise return the report."""
-    bad = report.where(~F.col("matches")).select("week_of").limit(20).collect()
+    bad = report.where(~F.col("matches")).select("week_of").orderBy("week_of").collect()
     if bad:
         raise ReconciliationError("rollup does not match bookings for weeks " + ", ".join(str(r[0]) for r in bad))
     return report

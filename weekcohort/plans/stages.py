@@ -9,6 +9,8 @@ the stage can be inspected, tested and timed on its own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,15 +54,21 @@ def _history_rollup(spark: SparkSession, root: str, s: JobSettings) -> DataFrame
     return weekly_rollup(src.bookings(), src.merchants(), s.history_start, s.history_end, s.city_id, s.state)
 
 
+def _rollup_of(spark: SparkSession, root: str, s: JobSettings, first: dt.date, last: dt.date) -> DataFrame:
+    """Rollup rows of the weeks ``first`` to ``last``, built from the bookings of those weeks alone."""
+    src = Sources(spark, root)
+    return lc.rollup_weeks(weekly_rollup(src.bookings(), src.merchants(), first, last, s.city_id, s.state), first, last)
+
+
 def rollup_report_week(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Rollup rows of the report week."""
-    return lc.rollup_weeks(_history_rollup(spark, root, s), s.report_week, s.report_week)
+    return _rollup_of(spark, root, s, s.report_week, s.report_week)
 
 
 def rollup_lookback_weeks(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Rollup rows of the eight weeks before the report week."""
     week = s.report_week
-    return lc.rollup_weeks(_history_rollup(spark, root, s), dates.add_weeks(week, -s.lookback_weeks), dates.add_weeks(week, -1))
+    return _rollup_of(spark, root, s, dates.add_weeks(week, -s.lookback_weeks), dates.add_weeks(week, -1))
 
 
 def rollup_tag_rows(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:

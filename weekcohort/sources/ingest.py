@@ -48,8 +48,7 @@ def quarantined(bookings: DataFrame) -> DataFrame:
 def write_ingest(bookings: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Store accepted rows partitioned by order week and rejected rows with their reason.
 
-    Both outputs come from one scan: the reason is computed once and each
-    row goes to one of the two writers.
+    Each output is a write of its own and scans the bookings once.
     """
     tagged = bookings.withColumn("reason", rejection_reason(bookings))
     good = tagged.where(F.col("reason").isNull()).drop("reason")

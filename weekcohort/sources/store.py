@@ -24,8 +24,9 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +65,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/weekcohort/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was stored there yet.
+
+    Only a missing or still empty folder counts as not stored. Any other
+    error, such as a damaged file, is raised: taking it for an empty table
+    would repeat or lose work.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _empty_like(df: DataFrame) -> DataFrame:
     data_cols = [c for c in df.columns if c != PARTITION]
     return df.sparkSession.createDataFrame([], df.select(*data_cols).schema)
@@ -91,46 +107,43 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(staging)
 
 
-def weeks_present(df: DataFrame, weeks: Sequence[dt.date]) -> set[dt.date]:
-    """Which of ``weeks`` hold at least one row (a result with one row per week at most)."""
-    rows = df.where(F.col(PARTITION).isin(list(weeks))).select(PARTITION).distinct().collect()
-    return {r[0] for r in rows}
-
-
 def write_weeks(df: DataFrame, path: str, weeks: Sequence[dt.date]) -> None:
     """Store the rows of ``weeks`` under ``path``, replacing exactly those weeks.
 
-    The rows are computed once and kept (memory, spilling to disk) while one
-    job writes every requested week that has rows (dynamic partition
-    overwrite leaves all other partitions alone) and a small aggregate finds
-    which requested weeks got no rows; those are then overwritten with an
-    empty partition so that stale rows of the week disappear too. Lost
-    cached blocks are recomputed from the plan, so an executor loss changes
-    nothing.
+    One job writes every requested week that has rows (dynamic partition
+    overwrite leaves all other partitions alone) and counts the rows of each
+    week on the way. Weeks that got none are then overwritten with an empty
+    partition, so that stale rows of the week disappear too. Nothing is
+    cached, and a task that runs again only raises counts that matter as
+    zero or more.
     """
     weeks = sorted(set(weeks))
-    rows = df.where(F.col(PARTITION).isin(weeks)).persist(StorageLevel.MEMORY_AND_DISK)
+    if not weeks:
+        return
+    written = Observation()
+    counts = [F.count(F.when(F.col(PARTITION) == F.lit(week), 1)).alias(week.isoformat()) for week in weeks]
+    rows = df.where(F.col(PARTITION).isin(weeks)).observe(written, *counts)
+    (
+        clustered(rows)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
     try:
-        present = weeks_present(rows, weeks)
-        (
-            clustered(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(path)
-        )
-    finally:
-        rows.unpersist()
-    for week in sorted(set(weeks) - present):
-        _empty_like(df).write.mode("overwrite").parquet(_week_path(path, week))
+        found = written.get
+    except Py4JJavaError:  # an input known to be empty is never run, so nothing was counted on the way
+        found = {r[0].isoformat(): 1 for r in rows.select(PARTITION).distinct().collect()}
+    for week in weeks:
+        if not found.get(week.isoformat()):
+            _empty_like(df).write.mode("overwrite").parquet(_week_path(path, week))
 
 
 def finished_weeks(spark: SparkSession, path: str, request: str) -> set[dt.date]:
     """Weeks already committed for ``request`` according to the progress log."""
     log = f"{path.rstrip('/')}/{PROGRESS}"
-    try:
-        done = spark.read.parquet(log)
-    except Exception:
+    done = read_if_stored(spark, log)
+    if done is None:
         return set()
     return {r[0] for r in done.where(F.col("request") == request).select("week").distinct().collect()}
 

@@ -7,9 +7,11 @@ returns the current result. Progress lives in the query's checkpoint
 folder, so stopping and starting again with the same folders resumes where
 the query left off, without losing or double counting rows.
 
-Per-batch work is bounded by the batch: rows are aggregated within the batch
-and written as mergeable partial results (sums, counts, minima, maxima,
-customer sets), and readers merge them with one more aggregate.
+The rollup and the customer counts work on a batch alone: rows are aggregated
+within it and written as mergeable partial results (sums, counts, minima,
+maxima, customer sets), and readers merge them with one more aggregate. The
+first-order feed also reads the codes it has emitted so far, and the outlet
+dimension is written anew with every batch.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weekcohort.functions import dates
 from weekcohort.operators import outlets
 from weekcohort.operators.rollup import aggregate_rollup, attach_merchants, merge_rollup, qualifying_bookings
+from weekcohort.sources import store
 from weekcohort.sources.schemas import ROLLUP_KEY
 from weekcohort.sources.tables import broadcast_if_small
 from weekcohort.streaming import sinks
@@ -48,8 +51,8 @@ def accept_on_time(rows: DataFrame, offsets: DataFrame, grace_days: int = 7) ->
     the accepted set does not depend on how the stream was cut into batches.
     """
     placed = rows.join(offsets, on="city_id", how="left")
-    close_local = F.date_add(dates.week_start(dates.order_date(placed)), 7).cast("timestamp_ntz")
-    deadline = dates.local_to_instant(close_local, F.col("utc_offset_minutes")) + F.expr(f"INTERVAL {int(grace_days)} DAYS")
+    last_local = F.date_add(dates.week_start(dates.order_date(placed)), 7 + int(grace_days)).cast("timestamp_ntz")
+    deadline = dates.local_to_instant(last_local, F.col("utc_offset_minutes"))
     return placed.where(F.col("ingested_at") <= deadline).drop("utc_offset_minutes")
 
 
@@ -155,11 +158,10 @@ def start_first_order_feed(
             F.col("e.date_local").alias("date_local"),
             F.col("e.ingested_at").alias("first_ingested_at"),
         )
-        try:
-            emitted = spark.read.parquet(table).where(F.col(sinks.BATCH) < F.lit(batch_id)).select("booking_code")
+        emitted = store.read_if_stored(spark, table)
+        if emitted is not None:
+            emitted = emitted.where(F.col(sinks.BATCH) < F.lit(batch_id)).select("booking_code")
             earliest = earliest.join(emitted, on="booking_code", how="left_anti")
-        except Exception:
-            pass
         branded = earliest.join(merchants.select("merchant_id", "business_name"), on="merchant_id", how="left")
         out = branded.select("booking_code", "passenger_id", "business_name", "date_local", "first_ingested_at")
         sinks.write_batch(out, table, batch_id)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weekcohort.sources import store
+
 BATCH = "batch_id"
 VERSIONS = "_versions"
 
@@ -30,12 +32,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
 
 def read_batches(spark, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Every committed batch's rows under ``path`` (with ``batch_id``); empty when nothing was written yet."""
-    try:
+    if schema is None:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema.add(BATCH, T.LongType()))
+    found = store.read_if_stored(spark, path)
+    return spark.createDataFrame([], schema.add(BATCH, T.LongType())) if found is None else found
 
 
 def log_version(spark, path: str, batch_id: int) -> None:
@@ -46,9 +46,8 @@ def log_version(spark, path: str, batch_id: int) -> None:
 
 def latest_version(spark, path: str, before: int | None = None) -> int | None:
     """The newest recorded state version, optionally older than ``before``."""
-    try:
-        log = spark.read.parquet(f"{path.rstrip('/')}/{VERSIONS}")
-    except Exception:
+    log = store.read_if_stored(spark, f"{path.rstrip('/')}/{VERSIONS}")
+    if log is None:
         return None
     if before is not None:
         log = log.where(F.col(BATCH) < F.lit(before))
