@@ -165,15 +165,21 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     comes up to ``MOST_REPEATS`` times, one that the share leaves out not at all.
     """
     placed, targets = placed_documents(docs, id_col, text_col, source_col)
-    parts = mixed_parts(placed, targets).select(F.col("doc_id").alias("_id"), "first", "words")
-    own = parts.groupBy("_id").agg(F.collect_list(F.struct("first", "words")).alias("_parts"))
-    word_with_space = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*+"
-    cut = F.when(
-        (F.col("_part.first") == 0) & (F.col("_part.words") == F.size("_words")), F.col(text_col)
-    ).otherwise(F.array_join(F.slice("_words", (F.col("_part.first") + 1).cast("int"), F.col("_part.words").cast("int")), ""))
+    parts = mixed_parts(placed, targets).select(F.col("doc_id").alias("_mix_id"), "first", "words")
+    own = parts.groupBy("_mix_id").agg(F.collect_list(F.struct("first", "words")).alias("_mix_parts"))
+    words_with_space = F.regexp_extract_all(text_col, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*+"), F.lit(0))
+
+    def part_texts(words: Column) -> Column:
+        def text_of(part: Column) -> Column:
+            some = F.slice(words, (part["first"] + 1).cast("int"), part["words"].cast("int"))
+            return F.when((part["first"] == 0) & (part["words"] == F.size(words)), F.col(text_col)).otherwise(F.array_join(some, ""))
+
+        return F.transform("_mix_parts", text_of)
+
+    # As a variable of the outer function, a text's words are found once, not for each of its parts.
+    texts = F.flatten(F.transform(F.array(words_with_space), part_texts))
     return (
-        docs.join(own, F.col(id_col).eqNullSafe(F.col("_id")))
-        .withColumn("_words", F.regexp_extract_all(text_col, F.lit(word_with_space), F.lit(0)))
-        .withColumn("_part", F.explode("_parts"))
-        .select(*[cut.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+        docs.join(own, F.col(id_col).eqNullSafe(F.col("_mix_id")))
+        .withColumn("_mix_text", F.explode(texts))
+        .select(*[F.col("_mix_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])
     )
