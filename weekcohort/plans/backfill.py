@@ -8,10 +8,10 @@ times per week. Here every week is labelled in one pass:
   weeks gives, for every week, whether the pair had lookback rows and its
   latest lookback date. Window partitions hold at most one row per week of
   the history, so a hot customer or brand cannot overload a task.
-* Churn: each pair-week row is copied to the (at most eight) later report
-  weeks whose lookback contains it, aggregated per pair and report week, and
-  anti-joined with the pairs present in that week. The copy factor is fixed
-  by the lookback length, not by the data.
+* Churn: a pair's latest active week decides its label until it orders again,
+  so a window over the same rows finds the silent weeks after each active one
+  (at most the lookback length), and only those get rows. Sums over the
+  lookback come from a range frame on the same partitioning.
 
 Pairs with a NULL customer or segment never match a lookback or cohort row
 in the single-week reports, so the same is enforced here explicitly.
@@ -112,26 +112,33 @@ def label_lapsed_weeks(
     Returns ``keys, week_of, pax_label, past_*`` and ``gap_days``.
     """
     keys = segment.keys
-    weeks = pair_weeks(rollup, segment)
-    offsets = F.sequence(F.lit(1), F.lit(lookback_weeks))
-    spread = weeks.select(
+    pair = Window.partitionBy(*keys)
+    weeks = pair_weeks(rollup, segment).withColumn("week_no", _week_number(F.col("week_of")))
+    weeks = weeks.withColumn("next_no", F.lead("week_no").over(pair.orderBy("week_no")))
+    # A pair with a NULL key is never found present, so it is also silent in its next active week.
+    silent_to = F.least(
+        F.col("next_no") - F.when(_keys_known(segment), 1).otherwise(0),
+        F.col("week_no") + lookback_weeks,
+        _week_number(F.lit(last_week)),
+    )
+    silent_from = F.greatest(F.col("week_no") + 1, _week_number(F.lit(first_week)))
+    silent = F.when(silent_from <= silent_to, F.sequence(silent_from, silent_to)).otherwise(F.array().cast("array<bigint>"))
+    active = F.col("report_no") == F.col("week_no")
+    rows = weeks.withColumn("report_no", F.explode(F.concat(F.array("week_no"), silent)))
+    lookback = pair.orderBy("report_no").rangeBetween(-lookback_weeks, -1)
+    lapsed = rows.select(
         *keys,
-        F.explode(F.transform(offsets, lambda n: F.date_add(F.col("week_of"), n * 7))).alias("report_week"),
-        *lc.MEASURES,
+        F.date_add("week_of", ((F.col("report_no") - F.col("week_no")) * 7).cast("int")).alias("report_week"),
+        *[F.sum(F.when(active, F.col(m))).over(lookback).alias(f"past_{m}") for m in lc.MEASURES],
         "max_date_local",
-    ).where(dates.weeks_between("report_week", first_week, last_week))
-    past = spread.groupBy(*keys, "report_week").agg(
-        *[F.sum(m).alias(m) for m in lc.MEASURES],
-        F.max("max_date_local").alias("max_date_local"),
-    )
-    present = weeks.select(*keys, F.col("week_of").alias("report_week"))
-    lapsed = past.join(present, on=[*keys, "report_week"], how="left_anti")
+        active.alias("active"),
+    ).where(~F.col("active"))
     gap = dates.days_between(F.col("max_date_local"), F.col("report_week"))
     return lapsed.select(
         *keys,
         F.col("report_week").alias("week_of"),
         lc.lapsed_label(gap, active_days).alias("pax_label"),
-        *[F.col(m).alias(f"past_{m}") for m in lc.MEASURES],
+        *[f"past_{m}" for m in lc.MEASURES],
         gap.alias("gap_days"),
     )
 
