@@ -19,6 +19,7 @@ from weekcohort.operators.rollup import weekly_rollup
 from weekcohort.operators.segments import BRAND
 from weekcohort.plans import backfill, reports
 from weekcohort.sources import store
+from weekcohort.sources.schemas import ROLLUP
 from weekcohort.sources.schemas import BOOKINGS, FIRST_BOOKINGS, MERCHANTS
 
 W = dt.date(2024, 3, 4)
@@ -263,4 +264,5 @@ def test_resumed_commits_skip_finished_weeks(spark, tables):
     second = store.write_weeks_resumable(rollup, path, weeks, "req")
     assert first == weeks[:2] and second == weeks[2:]
     assert store.write_weeks_resumable(rollup, path, weeks, "req") == []
-    assert store.read_weeks(spark, path).count() == rollup.where(F.col("week_of").isin(weeks)).count()
+    stored = store.read_committed_weeks(spark, path, ROLLUP)
+    assert stored.count() == rollup.where(F.col("week_of").isin(weeks)).count()

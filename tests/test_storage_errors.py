@@ -54,6 +54,29 @@ def test_weeks_without_rows_are_cleared(spark, tmp_path):
     assert [r.partition_date for r in store.read_weeks(spark, path, schema=rows.schema).collect()] == weeks[1:]
 
 
+def test_a_stop_during_a_commit_leaves_the_week_as_it_was(spark, tmp_path, monkeypatch):
+    weeks, path = [WEEK, WEEK + dt.timedelta(7)], str(tmp_path / "weekly")
+    old = spark.createDataFrame([(1, w) for w in weeks], "n int, partition_date date")
+    new = old.withColumn("n", F.lit(2))
+
+    def stored() -> list[int]:
+        return [r.n for r in store.read_committed_weeks(spark, path, old.schema).orderBy("partition_date").collect()]
+
+    def stop(*args) -> None:
+        raise KeyboardInterrupt
+
+    assert stored() == []
+    store.write_weeks_resumable(old, path, weeks, "old")
+    store.write_weeks_resumable(new, path, weeks, "new", max_weeks=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_record", stop)  # the week's files are written, its record is not
+        with pytest.raises(KeyboardInterrupt):
+            store.write_weeks_resumable(new, path, weeks, "new")
+    assert stored() == [2, 1]
+    assert store.write_weeks_resumable(new, path, weeks, "new") == weeks[1:] and stored() == [2, 2]
+    assert store.read_committed_weeks(spark, path, old.schema, weeks[1]).count() == 1
+
+
 def test_the_deadline_does_not_follow_the_session_zone(spark):
     # the clocks of America/New_York change on 2025-03-09
     rows = spark.createDataFrame([(10, "2025-03-04 12:00:00", h) for h in range(-3, 4)], "city_id int, day string, hours int").select(

@@ -279,7 +279,7 @@ def rollup_resume_after_stop(spark: SparkSession, root: str, s: JobSettings = DE
     second = run(None)
     if set(first) & set(second) or set(first) | set(second) != set(weeks):
         raise RuntimeError("resumed backfill redid or skipped weeks")
-    return store.read_weeks(spark, path, schema=ROLLUP)
+    return store.read_committed_weeks(spark, path, ROLLUP)
 
 
 def rollup_late_refresh(spark: SparkSession, root: str, s: JobSettings = DEFAULT, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:

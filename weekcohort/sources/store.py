@@ -6,11 +6,11 @@ Writes replace whole requested weeks and leave every other week as it was:
 * ``write_weeks`` replaces all requested weeks in one job with dynamic
   partition overwrite, then overwrites each requested week that got no rows
   with an empty partition, so stale rows of that week disappear too.
-* ``write_weeks_resumable`` commits week by week and records each finished
-  week in a progress log beside the data (``_progress``, ignored by readers
-  since its name starts with an underscore). A restarted run with the same
-  request skips finished weeks; a week that was being written when the job
-  stopped is simply written again, replacing its partial files.
+* ``write_weeks_resumable`` commits week by week. Each commit writes the week
+  to a new folder and then records that folder in a progress log beside the
+  data. ``read_committed_weeks`` follows the log, so a reader sees a week as it
+  was before a commit or after it, never in between, also when the job stops
+  while it writes. A restarted run with the same request skips finished weeks.
 
 For the week-by-week commits the rows are first written once to a staging
 folder, so each commit reads that materialized result instead of
@@ -21,6 +21,7 @@ committed.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -148,9 +149,8 @@ def finished_weeks(spark: SparkSession, path: str, request: str) -> set[dt.date]
     return {r[0] for r in done.where(F.col("request") == request).select("week").distinct().collect()}
 
 
-def _record(spark: SparkSession, path: str, request: str, week: dt.date) -> None:
-    schema = T.StructType([T.StructField("request", T.StringType()), T.StructField("week", T.DateType())])
-    row = spark.createDataFrame([(request, week)], schema)
+def _record(spark: SparkSession, path: str, request: str, week: dt.date, folder: str) -> None:
+    row = spark.createDataFrame([(request, week, folder, time.time_ns())], "request string, week date, folder string, at long")
     row.write.mode("append").parquet(f"{path.rstrip('/')}/{PROGRESS}")
 
 
@@ -173,15 +173,27 @@ def write_weeks_resumable(
     if not todo:
         return []
     staged = _stage(df.where(F.col(PARTITION).isin(todo)), path)
-    data_cols = [c for c in staged.columns if c != PARTITION]
     for week in todo:
-        staged.where(F.col(PARTITION) == F.lit(week)).select(*data_cols).write.mode("overwrite").parquet(
-            _week_path(path, week)
-        )
-        _record(spark, path, request, week)
+        folder = f"week-{week.isoformat()}-{uuid.uuid4().hex}"
+        staged.where(F.col(PARTITION) == F.lit(week)).write.parquet(f"{path.rstrip('/')}/{folder}")
+        _record(spark, path, request, week, folder)
     return todo
 
 
+def read_committed_weeks(
+    spark: SparkSession, path: str, schema: T.StructType, first_week: dt.date | None = None, last_week: dt.date | None = None
+) -> DataFrame:
+    """The last commit of each week in ``[first_week, last_week]``; other weeks' files are not opened."""
+    log = read_if_stored(spark, f"{path.rstrip('/')}/{PROGRESS}")
+    commits = [] if log is None else log.groupBy("week").agg(F.max_by("folder", "at").alias("folder")).collect()
+    folders = [
+        f"{path.rstrip('/')}/{c.folder}"
+        for c in commits
+        if (first_week is None or c.week >= first_week) and (last_week is None or c.week <= last_week)
+    ]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_weeks(
     spark: SparkSession,
     path: str,
