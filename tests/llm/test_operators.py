@@ -246,10 +246,25 @@ def test_quality_rejects_junk(spark, no_docs):
     assert quality.judge_quality(no_docs, trusted).count() == 0
 
 
-def test_smoothed_probabilities_sum_to_one():
-    codes = np.random.default_rng(0).integers(0, quality.CLASSES**quality.ORDER, 5000)
-    found = quality.log_probabilities(*np.unique(codes, return_counts=True))
-    assert np.exp(found.reshape(-1, quality.CLASSES)).sum(axis=1) == pytest.approx(1, abs=1e-3)
+def test_model_probabilities_sum_to_one(spark):
+    draw = random.Random(6)
+    text = "".join(draw.choices("ab cé🙂", [9, 5, 4, 3, 2, 1], k=600))
+    padded = "\n" * (quality.ORDER - 1) + text
+    counts = Counter(padded[i : i + quality.ORDER] for i in range(len(text)))
+    model = quality.language_model(spark.createDataFrame(list(counts.items()), "gram string, n long")).toPandas().set_index("gram")
+    alphabet = [*sorted(set(text)), "?"]  # the last stands for every character that the model does not know
+    for context in ["\n\n\n\n", "abab", "a🙂é ", "zzzz", "zzza", text[50:54]]:
+        grams = np.array([[ord(c) for c in context + end] for end in alphabet])
+        assert np.exp(quality.log_probabilities(grams, model)).sum() == pytest.approx(1)
+
+
+def test_ngrams_of_texts():
+    texts = ["abcabcabc", None, "", "é🙂", "x"]
+    grams, which, sizes = quality.ngrams(texts)
+    found = ["".join(map(chr, grams[i])) for i in which]
+    padded = ["\n" * (quality.ORDER - 1) + (t or "") for t in texts]
+    assert found == [t[i : i + quality.ORDER] for t in padded for i in range(len(t) - quality.ORDER + 1)]
+    assert sizes.tolist() == [9, 0, 0, 2, 1] and len(grams) == len(set(found))
 
 
 def test_languages_of_held_out_texts(spark, no_docs):
