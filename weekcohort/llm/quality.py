@@ -1,6 +1,6 @@
 """A quality filter by the perplexity of a Kneser-Ney language model.
 
-The model counts five characters at a time in all trusted text and smooths by
+The model counts four characters at a time in all trusted text and smooths by
 interpolated modified Kneser-Ney. It is a table with a row for each n-gram and
 grows with the corpus, so no task ever holds it whole: documents are dealt into
 blocks of bounded size, each block's distinct n-grams are joined with the table,
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weekcohort.llm.shared import ship_package, stored
 
-ORDER = 5
+ORDER = 4
 #: Text in a block, on average. A block is scored in one go.
 BLOCK_BYTES = 1 << 22
 #: One in this many trusted texts is kept out of the model, to learn how it judges unseen text.
