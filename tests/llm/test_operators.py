@@ -254,7 +254,7 @@ def test_model_probabilities_sum_to_one(spark):
     model = quality.language_model(spark.createDataFrame(list(counts.items()), "gram string, n long")).toPandas().set_index("gram")
     alphabet = [*sorted(set(text)), "?"]  # the last stands for every character that the model does not know
     for context in ["\n\n\n\n", "abab", "a🙂é ", "zzzz", "zzza", text[50:54]]:
-        grams = np.array([[ord(c) for c in context + end] for end in alphabet])
+        grams = np.array([[ord(c) for c in context[1 - quality.ORDER :] + end] for end in alphabet])
         assert np.exp(quality.log_probabilities(grams, model)).sum() == pytest.approx(1)
 
 
