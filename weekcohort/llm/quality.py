@@ -11,6 +11,8 @@ between two quantiles.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -124,9 +126,21 @@ def log_probabilities(grams: np.ndarray, model: pd.DataFrame) -> np.ndarray:
     return total
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with their texts compressed, as they cross the network twice."""
+    for batch in batches:
+        texts = [None if t is None else zlib.compress(t.encode("utf-8", "replace"), 1) for t in batch["text"].to_pylist()]
+        columns = [pa.array(texts, pa.binary()) if name == "text" else batch[name] for name in batch.schema.names]
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+
+def _texts(docs: pa.Table) -> list[str | None]:
+    return [None if t is None else zlib.decompress(t).decode() for t in docs["text"].to_pylist()]
+
+
 def _block_ngrams(docs: pa.Table, trusted: pa.Table) -> pa.Table:
     """All n-grams that scoring a block may look up, and how often its trusted documents have those of full length."""
-    grams, which, sizes = ngrams(docs["text"].to_pylist())
+    grams, which, sizes = ngrams(_texts(docs))
     learned = pc.is_in(docs["doc_id"], value_set=trusted["doc_id"]).to_numpy() & ~docs["held_out"].to_numpy()
     counts = np.bincount(which, np.repeat(learned, sizes), len(grams)).astype(np.int64)
     shorter = [pd.unique(_strings(grams[:, cut:end])) for end in (ORDER, ORDER - 1) for cut in range(end == ORDER, end + 1)]
@@ -137,7 +151,7 @@ def _block_ngrams(docs: pa.Table, trusted: pa.Table) -> pa.Table:
 
 
 def _block_perplexities(docs: pa.Table, model: pa.Table) -> pa.Table:
-    grams, which, sizes = ngrams(docs["text"].to_pylist())
+    grams, which, sizes = ngrams(_texts(docs))
     scores = log_probabilities(grams, model.select(["gram", "log_p", "log_rest"]).to_pandas().set_index("gram"))
     ends = np.cumsum(sizes)
     sums = np.concatenate(([0], np.cumsum(scores[which])))
@@ -158,7 +172,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64(key), F.lit(size // BLOCK_BYTES + 1)).alias("block")
 
     held_out = (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0).alias("held_out")
-    blocks = docs.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "lang", "text", held_out).groupBy("block")
+    dealt = docs.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "lang", "text", held_out)
+    blocks = dealt.mapInArrow(_compressed, "block long, doc_id long, lang string, text binary, held_out boolean").groupBy("block")
     wanted = stored(
         blocks.cogroup(trusted.select(block(F.col("doc_id")), "doc_id").groupBy("block")).applyInArrow(_block_ngrams, "block long, gram string, n long"),
         "block-ngrams",
