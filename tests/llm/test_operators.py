@@ -113,6 +113,19 @@ def test_mix_reaches_targets(docs, no_docs):
     assert mixing.mix_report(no_docs).count() == 0 and mixing.mix(no_docs).count() == 0
 
 
+def test_mix_cuts_texts_only_where_it_leaves_words_out(spark):
+    texts = [" ".join(f"w{i}_{k}" for k in range(size)) for i, size in enumerate([700, 100, 300, 1000, 5])]
+    rows = [(i, t, "small") for i, t in enumerate(texts)] + [(9, " ".join(f"v{k}" for k in range(6000)), "used in part")]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    report = by_id(mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    whole = Counter(r.text for r in mixed if r.source == "small")
+    passes = report[0].target // report[0].source_size
+    assert passes >= 1 and all(whole[t] >= passes for t in texts)
+    runs = sorted((int(own[0][1:]), len(own)) for own in (r.text.split() for r in mixed if r.doc_id == 9))
+    assert sum(n for _, n in runs) == report[9].taken < 6000
+    assert all(first + n < after for (first, n), (after, _) in zip(runs, runs[1:]))
+
+
 def test_permutation_is_one_to_one(spark):
     image = mixing.permuted(F.col("id"), F.lit(1000).cast("long"), F.lit(5))
     assert spark.range(1000).select(image).distinct().count() == 1000

@@ -73,7 +73,7 @@ def permuted(number: Column, size: Column, *key: Column) -> Column:
 
 
 def mixed_slots(targets: DataFrame) -> DataFrame:
-    """``source_no, block, words, shard, slot``: which block each slot of the mix takes, and how many of its words.
+    """``source_no, block, words, in_pass, shard, slot``: which block each slot of the mix takes, and how many of its words.
 
     A source is used in full passes and then in part. Each pass goes through the
     full blocks in an order of its own and ends with the shorter last block; the
@@ -104,6 +104,7 @@ def mixed_slots(targets: DataFrame) -> DataFrame:
         .otherwise(F.col("full"))
         .alias("block"),
         F.least(F.lit(BLOCK_WORDS), F.col("wanted") - F.col("slot") * BLOCK_WORDS).cast("long").alias("words"),
+        "in_pass",
         F.pmod(F.xxhash64(*which, "slot", F.lit("shard")), F.col("shards")).alias("shard"),
         (F.col("in_pass") * (F.col("full") + 1) + F.col("slot")).alias("slot"),
     )
@@ -121,7 +122,7 @@ def placed_documents(docs: DataFrame, id_col: str, text_col: str, source_col: st
 
 
 def mixed_parts(placed: DataFrame, targets: DataFrame) -> DataFrame:
-    """The parts of documents in the mix: ``doc_id, first, words, shard, slot``, words counted from 0 in the document."""
+    """The parts of documents in the mix: ``doc_id, in_pass, first, words, shard, slot``, words counted from 0 in the document."""
     end = F.col("at") + F.col("size")
     blocks = placed.where("size > 0").select(
         "doc_id",
@@ -135,7 +136,7 @@ def mixed_parts(placed: DataFrame, targets: DataFrame) -> DataFrame:
     # The slots come from a row for each source, so Spark takes them for few; they grow with the corpus.
     return (
         blocks.join(mixed_slots(targets).hint("merge"), ["source_no", "block"])
-        .select("doc_id", (first - F.col("at")).alias("first"), (last - first).alias("words"), "shard", "slot")
+        .select("doc_id", "in_pass", (first - F.col("at")).alias("first"), (last - first).alias("words"), "shard", "slot")
         .where("words > 0")
     )
 
@@ -157,16 +158,31 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def joined(parts: Column) -> Column:
+    """The runs of ``parts``, an array of ``in_pass, first, words`` in order: parts that follow one another in a pass are one."""
+
+    def follows(part: Column, before: Column) -> Column:
+        same = (before["in_pass"] == part["in_pass"]) & (before["first"] + before["words"] == part["first"])
+        return F.coalesce(same, F.lit(False))
+
+    starts = F.filter(parts, lambda part, i: ~follows(part, F.get(parts, i - 1)))
+    ends = F.filter(parts, lambda part, i: ~follows(F.get(parts, i + 1), part))
+    return F.zip_with(
+        starts, ends, lambda start, end: F.struct(start["first"].alias("first"), (end["first"] + end["words"] - start["first"]).alias("words"))
+    )
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix itself: a row for each part of a document that a slot takes, with all columns of ``docs``.
+    """The mix itself: a row for each run of words that a pass takes of a document, with all columns of ``docs``.
 
-    The text is cut to the part's words, with the white space that follows
-    each; all other columns are as they were. A document that its source repeats
+    A text is cut only where the pass leaves words out, not between blocks that
+    are both taken. It keeps the white space that follows each of its words; all
+    other columns are as they were. A document that its source repeats
     comes up to ``MOST_REPEATS`` times, one that the share leaves out not at all.
     """
     placed, targets = placed_documents(docs, id_col, text_col, source_col)
-    parts = mixed_parts(placed, targets).select(F.col("doc_id").alias("_mix_id"), "first", "words")
-    own = parts.groupBy("_mix_id").agg(F.collect_list(F.struct("first", "words")).alias("_mix_parts"))
+    parts = mixed_parts(placed, targets).select(F.col("doc_id").alias("_mix_id"), "in_pass", "first", "words")
+    own = parts.groupBy("_mix_id").agg(F.sort_array(F.collect_list(F.struct("in_pass", "first", "words"))).alias("_mix_parts"))
     words_with_space = F.regexp_extract_all(text_col, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*+"), F.lit(0))
 
     def part_texts(words: Column) -> Column:
@@ -174,7 +190,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
             some = F.slice(words, (part["first"] + 1).cast("int"), part["words"].cast("int"))
             return F.when((part["first"] == 0) & (part["words"] == F.size(words)), F.col(text_col)).otherwise(F.array_join(some, ""))
 
-        return F.transform("_mix_parts", text_of)
+        return F.transform(joined(F.col("_mix_parts")), text_of)
 
     # As a variable of the outer function, a text's words are found once, not for each of its parts.
     texts = F.flatten(F.transform(F.array(words_with_space), part_texts))
