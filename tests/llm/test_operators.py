@@ -173,6 +173,25 @@ def test_personal_data(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_personal_data_in_lists_and_labelled_fields(spark):
+    # all numbers are made up for this test
+    days = "monday tuesday wednesday thursday friday saturday sunday today tomorrow yesterday later soon".split()
+    fields = [f"open {day}. Phone: +1 (555) 555-{1000 + i}" for i, day in enumerate(days)] + ["open never. Phone: 555 123 4567"]
+    contacts = "\n".join([*(f"Tel: +1 (555) 555-{2000 + i}" for i in range(12)), "Tel: 555 123 4568"])
+    pairs = "\n".join([*(f"{day} / +1 (555) 555-{3000 + i}" for i, day in enumerate(days)), "sold / 555 123 4569", "sold 555 123 4570"])
+    rows = spark.createDataFrame(list(enumerate([*fields, contacts, pairs])), "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(rows))
+    texts = [*fields, contacts, pairs]
+    added = [(s.kind, texts[i][s.start : s.end]) for i in sorted(found) for s in found[i].spans if s.added]
+    assert added == [("phone", "555 123 4567"), ("phone", "555 123 4568"), ("phone", "555 123 4569")]
+
+
+def test_context_of_a_match_names_the_match_before(spark):
+    text = spark.createDataFrame([("call 1.2.3.4 or 5.6.7.8",)], "_text string")
+    hits = text.select(personal_data._hits("ip", personal_data.SEEDS["ip"]).alias("hits")).first().hits
+    assert [(h.gap, h.before) for h in hits] == [(5, "call "), (4, personal_data.MATCH + " or ")]
+
+
 def least_reachable(linked: np.ndarray) -> list[int]:
     left, found = set(range(len(linked))), [0] * len(linked)
     while left:

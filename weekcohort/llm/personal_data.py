@@ -1,9 +1,9 @@
 """Personal data in texts: emails, IP addresses, card and phone numbers, and what stands where they stand.
 
-Plain patterns find the sure cases. These seeds and the words before them form
-a graph of lexical patterns and instances, which is scored in turns: a pattern is
-trusted as far as the instances it precedes are known to be of a kind, and an
-instance as far as its patterns are trusted. Identifiers in a form that the plain
+Plain patterns find the sure cases. These seeds and the last word and the
+last two words before them form a graph of lexical patterns and instances, which
+is scored in turns: a pattern is trusted as far as the instances it precedes are
+known to be of a kind, and an instance as far as its patterns are trusted. Identifiers in a form that the plain
 patterns miss are added where trusted patterns precede them.
 """
 
@@ -27,6 +27,8 @@ LOOSE = (
     r"(?<![A-Za-z0-9._-])[A-Za-z0-9][A-Za-z0-9._-]{0,63} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:[(\[]dot[)\]]|\.) ?[A-Za-z0-9-]{1,63}){1,5}"
     r"|(?<![A-Za-z0-9.@+-])\(?[0-9]{2,6}\)?(?:[ .-][0-9]{2,6}){2,6}(?![A-Za-z0-9@])"
 )
+#: Stands for the match before in the words that lead to the next one.
+MATCH = "\ufffc"
 ROUNDS = 3
 #: Least trust in a pattern and in an instance for a new span. A pattern needs at least nine known instances.
 TRUST = 0.9
@@ -34,7 +36,7 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
 def _hits(kind: str, pattern: str) -> Column:
-    """All matches of a pattern in ``_text``, each with the length and the end of what lies before it."""
+    """All matches of a pattern in ``_text``, each with the length of the gap before it and the text that leads to it."""
     gaps, found = F.split("_text", pattern, -1), F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))
     rows = F.transform(
         found,
@@ -42,7 +44,7 @@ def _hits(kind: str, pattern: str) -> Column:
             F.lit(kind).alias("kind"),
             i.alias("no"),
             F.char_length(F.get(gaps, i)).alias("gap"),
-            F.substring(F.get(gaps, i), -64, 64).alias("before"),
+            F.substring(F.concat(F.when(i > 0, MATCH).otherwise(""), F.substring(F.get(gaps, i), -64, 64)), -64, 64).alias("before"),
             value.alias("value"),
         ),
     )
@@ -80,6 +82,7 @@ def _spans(matches: DataFrame) -> DataFrame:
     """Valid matches with their places in the text; loose ones only where they touch no other."""
     upto = Window.partitionBy("row", "kind").orderBy("no").rowsBetween(Window.unboundedPreceding, 0)
     size = F.char_length("value")
+    patterns = [F.lower(F.regexp_extract("before", rf"({words})\s*$", 1)) for words in (r"\S+", r"\S+\s+\S+")]
     placed = matches.where("kind IS NOT NULL").withColumn("end", F.sum(F.col("gap") + size).over(upto)).withColumn("start", F.col("end") - size)
     seed = F.col("kind") != "loose"
     by_place = Window.partitionBy("row").orderBy("start", "end")
@@ -88,15 +91,16 @@ def _spans(matches: DataFrame) -> DataFrame:
         .withColumn("_before", F.max(F.when(seed, F.col("end"))).over(by_place.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_after", F.min(F.when(seed, F.col("start"))).over(by_place.rowsBetween(1, Window.unboundedFollowing)))
         .where(seed | ((F.coalesce("_before", F.lit(-1)) <= F.col("start")) & (F.coalesce("_after", F.col("end")) >= F.col("end"))))
-        .select("row", "doc_id", "kind", "start", "end", "value", F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1)).alias("pattern"))
+        .select("row", "doc_id", "kind", "start", "end", "value", F.array_remove(F.array(*patterns), "").alias("patterns"))
     )
 
 
 def _discovered(spans: DataFrame) -> DataFrame:
     """Spans of loose form whose patterns and instances earn enough trust, with the kind they are trusted as."""
-    loose = spans.where("kind = 'loose' AND pattern != ''")
+    preceded = spans.withColumn("pattern", F.explode("patterns")).drop("patterns")
+    loose = preceded.where("kind = 'loose'")
     edges = stored(
-        spans.where("pattern != ''").join(loose.select("pattern").distinct(), "pattern", "left_semi").select("pattern", "kind", "value").distinct(),
+        preceded.join(loose.select("pattern").distinct(), "pattern", "left_semi").select("pattern", "kind", "value").distinct(),
         "pattern-instances",
     )
     sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("instances"))
@@ -114,11 +118,13 @@ def _discovered(spans: DataFrame) -> DataFrame:
         doubt = F.exp(F.sum(F.log1p(-F.col("trust"))))
         grown = unknown.join(trust, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("score"))
         scores = stored(seeds.unionByName(grown), "instance-scores")
-    sure = trust.where(F.col("trust") >= TRUST).groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("as_kind"))
+    sure = trust.where(F.col("trust") >= TRUST).groupBy("pattern").agg(F.max(F.struct("trust", F.col("kind").alias("as_kind"))).alias("best"))
     return (
-        loose.join(sure, "pattern")
+        loose.join(sure.select("pattern", "best.*"), "pattern")
         .join(scores.where(F.col("score") >= TRUST).withColumnRenamed("kind", "as_kind"), ["value", "as_kind"], "left_semi")
-        .select("row", F.col("as_kind").alias("kind"), "start", "end", F.lit(True).alias("added"))
+        .groupBy("row", "start", "end")
+        .agg(F.max_by("as_kind", F.struct("trust", "as_kind")).alias("kind"))
+        .select("row", "kind", "start", "end", F.lit(True).alias("added"))
     )
 
 
