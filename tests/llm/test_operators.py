@@ -126,6 +126,19 @@ def test_mix_cuts_texts_only_where_it_leaves_words_out(spark):
     assert all(first + n < after for (first, n), (after, _) in zip(runs, runs[1:]))
 
 
+def test_mix_deals_every_slot_to_one_shard(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 16)
+    sources, shards, sizes = {r.doc_id: r.source for r in docs.collect()}, {}, Counter()
+    for row in mixing.mix_report(docs).collect():
+        assert sum(p.words for p in row.parts) == row.taken
+        for part in row.parts:
+            slot = sources[row.doc_id], part.slot
+            assert 0 <= part.first < part.first + part.words <= row.size and shards.setdefault(slot, part.shard) == part.shard
+            sizes[slot] += part.words
+    assert max(sizes.values()) == mixing.BLOCK_WORDS
+    assert set(shards.values()) == set(range(-(-len(shards) // 16)))
+
+
 def test_permutation_is_one_to_one(spark):
     image = mixing.permuted(F.col("id"), F.lit(1000).cast("long"), F.lit(5))
     assert spark.range(1000).select(image).distinct().count() == 1000

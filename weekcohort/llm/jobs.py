@@ -42,8 +42,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """What a mix of all sources by weight takes of each document."""
-    return mixing.mix_report(_table(spark, root, "documents"))
+    """What a mix of all sources by weight takes of each document, and the output shards and slots of its parts."""
+    listed = F.transform("parts", lambda p: F.concat_ws(":", p["shard"], p["slot"], p["first"], p["words"]))
+    return mixing.mix_report(_table(spark, root, "documents")).withColumn("parts", F.array_join(listed, ","))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:

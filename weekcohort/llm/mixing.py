@@ -142,19 +142,27 @@ def mixed_parts(placed: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """What the mix takes of each document: ``doc_id, size, source_size, target, taken``.
+    """What the mix takes of each document, and where it goes: ``doc_id, size, source_size, target, taken, parts``.
 
     Sizes are in words; ``target`` is the document's source's share and
-    ``taken`` counts repeats. The mix is the same in every run. A null source is
+    ``taken`` counts repeats. ``parts`` is an array of ``shard, slot, first, words``,
+    sorted: the output shard and the slot, numbered in the document's source,
+    that take ``words`` words of the document from ``first`` on. The mix is the same in every run. A null source is
     a source of its own, null and empty texts have size 0 and nothing of them is
     taken. Ids should be unique: rows that repeat one count each other's words
     as taken. An empty table gives no rows. Other columns are not read.
     """
     placed, targets = placed_documents(docs, id_col, text_col, source_col)
     placed = stored(placed, "placed-documents")
-    taken = mixed_parts(placed, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    part = F.struct("shard", "slot", "first", "words")
+    taken = mixed_parts(placed, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(part)).alias("parts"))
     return placed.join(taken.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0).cast("long")).alias("taken"),
+        F.coalesce("parts", F.array().cast(taken.schema["parts"].dataType)).alias("parts"),
     )
 
 
