@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcohort.llm import embedding_dedup, exact_dedup, language, mixing, packing, personal_data, quality, sharding, simhash, token_counts
+from weekcohort.llm import (
+    embedding_dedup,
+    exact_dedup,
+    language,
+    manifest,
+    mixing,
+    packing,
+    personal_data,
+    quality,
+    repetitions,
+    sharding,
+    simhash,
+    token_counts,
+    top_products,
+)
 
 SHARDS = 8
 
@@ -94,3 +108,44 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
     model = language.LanguageModel.train(docs.where(~held_out).select("text", "lang"))
     return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def best_embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth one, components rounded down to 1/1024."""
+
+    def scaled(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x * 1024))
+
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.transform("embedding", scaled).alias("embedding"))
+    found = top_products.top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How much of each of ``docs`` (``doc_id``, ``text``) repeats at once: its runs, the longest one, and checksums of all and of the text without them."""
+    found = repetitions.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.length")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(-F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_check(docs: DataFrame, text_now: str) -> DataFrame:
+    """The manifest of ``docs``, and whether each document with the text of column ``text_now`` still belongs to it."""
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", manifest.leaf(*values, F.col("text")).alias("leaf"), manifest.leaf(*values, F.col(text_now)).alias("leaf_now"))
+    proofs = manifest.inclusion_proofs(leaves, "source", "doc_id", "leaf")
+    siblings = F.array_join(F.transform("path", lambda level: F.concat(level["before"], level["after"])), "")
+    checked = proofs.withColumn("folded_root", manifest.refolded(F.col("leaf_now"), F.col("path")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
