@@ -132,7 +132,8 @@ def inclusion_proofs(rows: DataFrame, source_col: str, id_col: str, leaf_col: st
     leaves = rows.select(*[F.col(f"`{name}`").alias(own) for own, name in columns.items()])
     place = {name: own for own, name in columns.items()}
     source, key, node = place[source_col], place[id_col], place[leaf_col]
-    leaves = leaves.withColumn("tree", encoded(F.col(source))).withColumn("node", F.col(node))
+    # Stored first: sorting looks at the rows twice, and their digests may come from long texts.
+    leaves = stored(leaves.withColumn("tree", encoded(F.col(source))).withColumn("node", F.col(node)), "manifest-rows")
     levels, tops = _forest(leaves, [key, "node"])
     names = leaves.select("tree", F.col(source).alias("name")).distinct()
     sources = tops.join(names, "tree").select(F.lit("").alias("tree"), F.col("tree").alias("source_tree"), "name", "node")
