@@ -1,51 +1,52 @@
-"""The churn model beats chance on weeks it was not trained on, and its outcome matches the label rules."""
+"""Churn scores against what happened afterwards, and their outcome against the label rules."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from weekcohort.operators import churn_risk
 from weekcohort.operators import lifecycle as lc
 from weekcohort.operators.rollup import weekly_rollup
 from weekcohort.operators.segments import BRAND
-from weekcohort.plans import jobs
+from weekcohort.plans import backfill, customer_jobs, jobs
 from weekcohort.sources.tables import Sources
 
+WEEK, S = dt.date(2025, 9, 15), jobs.DEFAULT
 
-def _features(spark, root):
+
+def _rollup(spark, root):
     src = Sources(spark, str(root))
-    s = jobs.DEFAULT
-    rollup = weekly_rollup(src.bookings(), src.merchants(), s.history_start, s.history_end)
-    cohort = lc.first_order_cohort(src.bookings(), src.first_bookings(), src.merchants(), s.history_start, BRAND, s.history_end)
-    return rollup, churn_risk.pair_week_features(rollup, cohort)
-
-
-def test_held_out_weeks_beat_chance(spark, data_dir):
-    _, features = _features(spark, data_dir / "sf0.1")
-    auc = churn_risk.held_out_auc(features.where(F.col("week_of") >= dt.date(2025, 4, 28)), dt.date(2025, 8, 18), dt.date(2025, 9, 22))
-    assert auc > 0.6, auc
-
-
-def test_outcome_is_four_silent_weeks(spark, data_dir):
-    rollup, features = _features(spark, data_dir / "sf0.01")
-    week = dt.date(2025, 6, 2)
-    following = (
-        rollup.where((F.col("week_of") > week) & (F.col("week_of") <= dt.date(2025, 6, 30)))
-        .select("passenger_id", "business_name")
-        .distinct()
-        .collect()
-    )
-    active_later = {(r[0], r[1]) for r in following}
-    rows = features.where(F.col("week_of") == week).collect()
-    assert rows and any(r["churned"] == 1.0 for r in rows) and any(r["churned"] == 0.0 for r in rows)
-    for r in rows:
-        assert (r["churned"] == 1.0) == ((r["passenger_id"], r["business_name"]) not in active_later)
-
-
-def test_scores_are_probabilities(spark, data_dir):
-    scored = jobs.churn_risk_score(spark, str(data_dir / "sf0.01"))
-    rows = scored.collect()
-    assert rows and all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
-    assert {r["week_of"] for r in rows} == {dt.date(2025, 10, 20)}
+    return weekly_rollup(src.bookings(), src.merchants(), S.history_start, S.history_end)
+
+
+def test_outcome_is_the_churn_label_of_the_next_five_weeks(spark, data_dir):
+    rollup = _rollup(spark, data_dir / "sf0.01")
+    last = WEEK + dt.timedelta(weeks=5)
+    labels = backfill.label_lapsed_weeks(rollup, WEEK + dt.timedelta(weeks=1), last, BRAND)
+    churned = {(r[0], r[1]) for r in labels.where(F.col("pax_label") == lc.CHURNED).select("passenger_id", "business_name").collect()}
+    recent = rollup.where(F.col("week_of").between(F.lit(WEEK - dt.timedelta(weeks=4)), F.lit(WEEK))).dropna(subset=churn_risk.PAIR)
+    pairs = {(r[0], r[1]) for r in recent.select(*churn_risk.PAIR).distinct().collect()}
+    states = churn_risk.pair_states(rollup, S.history_start, last).where(F.col("report_week") == F.lit(WEEK)).collect()
+    assert len(states) == len(pairs) and {(r.passenger_id, r.business_name): r.churned for r in states} == {p: float(p in churned) for p in pairs}
+
+
+def test_scores_foretell_churn(spark, data_dir):
+    # a metric that the session observes elsewhere must not get in the way of scoring
+    spark.range(5).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    root = data_dir / "sf0.1"
+    scores = customer_jobs.churn_risk_score(spark, str(root))
+    assert scores.columns == [*churn_risk.PAIR, "churn_probability"]
+    report = churn_risk.held_out_report(scores, _rollup(spark, root), S.history_start, WEEK).first()
+    assert report.pairs == scores.count() == scores.select(*churn_risk.PAIR).distinct().count()
+    assert report.area_under_roc >= 0.80 and abs(report.mean_score - report.churned_share) <= 0.05, report
+    assert scores.where("churn_probability BETWEEN 0 AND 1").count() == report.pairs
+
+
+def test_later_orders_do_not_change_scores(spark, data_dir):
+    rollup = _rollup(spark, data_dir / "sf0.01").checkpoint()
+    known = rollup.where(F.col("week_of") <= F.lit(WEEK))
+    scores = [{tuple(r) for r in churn_risk.churn_risk(r, S.history_start, WEEK).select(*churn_risk.PAIR, F.round("churn_probability", 6)).collect()} for r in (rollup, known)]
+    assert scores[0] and scores[0] == scores[1]

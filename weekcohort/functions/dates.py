@@ -94,15 +94,19 @@ def days_between(earlier: Column, later: Column) -> Column:
     return F.datediff(later, earlier)
 
 
+def microseconds(local: Column) -> Column:
+    """A wall-clock ``timestamp_ntz`` as microseconds since 1970, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, local.cast("timestamp_ntz"))
+
+
 def local_to_instant(local: Column, utc_offset_minutes: Column) -> Column:
     """A wall-clock ``timestamp_ntz`` of a city, as the UTC instant it denotes.
 
     Independent of the session time zone: the wall clock is turned into epoch
     microseconds and shifted by the city's offset.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, local.cast("timestamp_ntz"))
-    return F.timestamp_micros(micros - utc_offset_minutes.cast("long") * F.lit(60_000_000))
+    return F.timestamp_micros(microseconds(local) - utc_offset_minutes.cast("long") * F.lit(60_000_000))
 
 
 def instant(value: str) -> Column:

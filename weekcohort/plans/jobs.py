@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a Spark session and the folder holding the input tables.
 
 Every job reads ``bookings``, ``merchants``, ``first_bookings``,
-``merchant_updates`` or ``cities`` from ``<root>/<name>.parquet`` (checking
-columns and types on read), runs one report or maintenance task with the
+``merchant_updates`` or ``cities`` from ``<root>/<name>.parquet``, or from the
+catalog schema that a root like ``catalog:sales`` names (checking columns and
+types on read), runs one report or maintenance task with the
 settings in ``JobSettings`` and returns the result as a DataFrame. Jobs that
 store tables write them under a fresh folder of the cluster's shared folder
 (``spark.checkpoint.dir``) and return what they stored, read back.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
 from weekcohort.operators import lifecycle as lc
-from weekcohort.operators import churn_risk, kpis, outlets, quality, retention
+from weekcohort.operators import kpis, outlets, quality, retention
 from weekcohort.operators.rollup import RollupSource, aggregate_rollup, qualifying_bookings
 from weekcohort.operators.rollup import weekly_rollup as build_rollup
 from weekcohort.operators.segments import BRAND, CUISINE
@@ -393,7 +394,7 @@ def source_schema_check(spark: SparkSession, root: str, s: JobSettings = DEFAULT
     """Columns, types, row and NULL counts of the five input tables; fails on a missing or mistyped column."""
     tables = {}
     for name, expected in SOURCE_SCHEMAS.items():
-        df = spark.read.parquet(tables_mod.table_path(root, name))
+        df = tables_mod.open_table(spark, root, name)
         tables_mod.check_columns(df, expected, name)
         tables[name] = df
     return tables_mod.schema_report(tables)
@@ -564,18 +565,6 @@ def first_order_reorder_by_brand(spark: SparkSession, root: str, s: JobSettings
     )
 
 
-# --- churn risk -----------------------------------------------------------------------
-
-
-def churn_risk_score(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
-    """Churn probability of each pair that ordered in the last history week, learned from earlier weeks."""
-    src = Sources(spark, root)
-    return churn_risk.churn_risk(
-        _history_rollup(src, s), src.bookings(), src.first_bookings(), src.merchants(),
-        s.backfill_first, dates.monday_of(s.history_end), s.lookback_weeks,
-    )
-
-
 def approx_brand_customers_over_history(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Approximate distinct customers per brand over all history weeks, by unioning the weekly sketches.
 

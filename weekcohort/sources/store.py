@@ -25,9 +25,8 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,35 +107,39 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(staging)
 
 
+def _week_files(df: DataFrame, path: str, weeks: Sequence[dt.date]) -> dict[dt.date, set[str]]:
+    """Names of the files stored for each of ``weeks``; Spark only lists the folders."""
+    try:
+        files = df.sparkSession.read.schema(df.schema).parquet(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = []
+    return {week: {f for f in files if f"/{PARTITION}={week.isoformat()}/" in f} for week in weeks}
+
+
 def write_weeks(df: DataFrame, path: str, weeks: Sequence[dt.date]) -> None:
     """Store the rows of ``weeks`` under ``path``, replacing exactly those weeks.
 
-    One job writes every requested week that has rows (dynamic partition
-    overwrite leaves all other partitions alone) and counts the rows of each
-    week on the way. Weeks that got none are then overwritten with an empty
-    partition, so that stale rows of the week disappear too. Nothing is
-    cached, and a task that runs again only raises counts that matter as
-    zero or more.
+    One job writes every requested week that has rows; dynamic partition
+    overwrite leaves all other partitions alone. Files get new names with every
+    write, so a week that still has its old ones got no rows. It is overwritten
+    with an empty partition, so that its stale rows disappear too.
     """
     weeks = sorted(set(weeks))
     if not weeks:
         return
-    written = Observation()
-    counts = [F.count(F.when(F.col(PARTITION) == F.lit(week), 1)).alias(week.isoformat()) for week in weeks]
-    rows = df.where(F.col(PARTITION).isin(weeks)).observe(written, *counts)
+    before = _week_files(df, path, weeks)
     (
-        clustered(rows)
+        clustered(df.where(F.col(PARTITION).isin(weeks)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    try:
-        found = written.get
-    except Py4JJavaError:  # an input known to be empty is never run, so nothing was counted on the way
-        found = {r[0].isoformat(): 1 for r in rows.select(PARTITION).distinct().collect()}
+    after = _week_files(df, path, weeks)
     for week in weeks:
-        if not found.get(week.isoformat()):
+        if after[week] == before[week]:
             _empty_like(df).write.mode("overwrite").parquet(_week_path(path, week))
 
 

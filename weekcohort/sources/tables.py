@@ -45,24 +45,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if rows <= max_rows else df
 
 
+#: A root that starts so names a schema of the session's catalog instead of a folder.
+CATALOG = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def open_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``<schema>.<name>`` for a root ``catalog:<schema>``, else the files ``<root>/<name>.parquet``."""
+    if root.startswith(CATALOG):
+        return spark.table(f"{root.removeprefix(CATALOG)}.{name}")
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` and check it against the declared schema.
+    """Read an input table (see ``open_table``) and check it against the declared schema.
 
     Only the columns the caller names are required, so a job that needs three
     columns of a wide table neither fails on the others nor reads them.
     """
-    df = spark.read.parquet(table_path(root, name))
+    df = open_table(spark, root, name)
     expected = schemas.SOURCES[name]
     check_columns(df, expected, name, columns)
     return df.select(*(columns if columns is not None else expected.fieldNames()))
 
 
 class Sources:
-    """The input tables of one data folder, each read and checked once, lazily, on first use."""
+    """The input tables of one data folder or catalog schema, each read and checked once, lazily, on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
