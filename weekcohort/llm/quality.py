@@ -2,8 +2,8 @@
 
 The model counts four characters at a time in all trusted text and smooths by
 interpolated modified Kneser-Ney. It is a table with a row for each n-gram and
-grows with the corpus, so no task ever holds it whole: documents are dealt into
-blocks of bounded size, each block's distinct n-grams are joined with the table,
+grows with the corpus, so no task ever holds it whole: documents are cut into
+blocks of bounded size where they lie, each block's distinct n-grams are joined with the table,
 and the block's documents are scored from the rows found. A document passes if
 its perplexity lies inside the range that trusted documents of its language span,
 between two quantiles.
@@ -11,7 +11,6 @@ between two quantiles.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,13 +18,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcohort.llm.shared import ship_package, stored
+from weekcohort.llm.shared import ship_package, small_batches, stored
+from weekcohort.sources import store
 
 ORDER = 4
-#: Text in a block, on average. A block is scored in one go.
+#: Most text in a block, or a single longer one. A block is scored in one go.
 BLOCK_BYTES = 1 << 22
 #: One in this many trusted texts is kept out of the model, to learn how it judges unseen text.
 HELD_OUT_ONE_IN = 10
@@ -126,16 +127,29 @@ def log_probabilities(grams: np.ndarray, model: pd.DataFrame) -> np.ndarray:
     return total
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches with their texts compressed, as they cross the network twice."""
-    for batch in batches:
-        texts = [None if t is None else zlib.compress(t.encode("utf-8", "replace"), 1) for t in batch["text"].to_pylist()]
-        columns = [pa.array(texts, pa.binary()) if name == "text" else batch[name] for name in batch.schema.names]
-        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+def _in_blocks(docs: DataFrame) -> str:
+    """Name of a stored table of ``docs`` and the number of their ``block``, in which each block lies in one bucket.
+
+    Blocks are cut where texts are read, and both passes over a block read it from its bucket, so texts never cross the network.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, count = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            for part in small_batches(batch, batch.schema.get_field_index("text"), BLOCK_BYTES):
+                yield part.add_column(0, "block", pa.array(np.full(len(part), task + count)))
+                count += 1
+
+    spark, path = docs.sparkSession, store.new_run_dir(docs.sparkSession, "text-blocks")
+    table = f"text_blocks_{path[-12:]}"
+    blocks = docs.mapInArrow(number, "block long, doc_id long, lang string, text string, held_out boolean")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.bucketBy(buckets, "block").option("path", path).option("compression", "zstd").saveAsTable(table)
+    return table
 
 
 def _texts(docs: pa.Table) -> list[str | None]:
-    return [None if t is None else zlib.decompress(t).decode() for t in docs["text"].to_pylist()]
+    return docs["text"].to_pylist()
 
 
 def _block_ngrams(docs: pa.Table, trusted: pa.Table) -> pa.Table:
@@ -166,20 +180,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     The model learns from documents whose ids are in ``trusted``, but for those ``held_out``.
     """
     ship_package(docs.sparkSession)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-    def block(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-
     held_out = (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0).alias("held_out")
-    dealt = docs.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "lang", "text", held_out)
-    blocks = dealt.mapInArrow(_compressed, "block long, doc_id long, lang string, text binary, held_out boolean").groupBy("block")
-    wanted = stored(
-        blocks.cogroup(trusted.select(block(F.col("doc_id")), "doc_id").groupBy("block")).applyInArrow(_block_ngrams, "block long, gram string, n long"),
-        "block-ngrams",
-    )
+    table = _in_blocks(docs.select("doc_id", "lang", "text", held_out))
+    blocks = docs.sparkSession.table(table).groupBy("block")
+    known = docs.sparkSession.table(table).select(F.col("block").alias("block"), F.col("doc_id").alias("doc_id")).join(trusted, "doc_id", "left_semi").groupBy("block")
+    wanted = stored(blocks.cogroup(known).applyInArrow(_block_ngrams, "block long, gram string, n long"), "block-ngrams")
     counts = stored(wanted.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
-    found = wanted.select("block", "gram").join(language_model(counts), "gram")
+    model = language_model(counts).select("gram", F.col("log_p").cast("float"), F.col("log_rest").cast("float"))
+    found = wanted.select("block", "gram").join(model, "gram")
     return blocks.cogroup(found.groupBy("block")).applyInArrow(
         _block_perplexities, "doc_id long, lang string, held_out boolean, chars long, perplexity double"
     )
