@@ -27,7 +27,7 @@ from weekcohort.sources import store
 
 ORDER = 4
 #: Most text in a block, or a single longer one. A block is scored in one go.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 #: One in this many trusted texts is kept out of the model, to learn how it judges unseen text.
 HELD_OUT_ONE_IN = 10
 #: Quantiles of trusted perplexity between which documents pass.
@@ -43,10 +43,10 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """
     texts = [t or "" for t in texts]
     pad = "\n" * (ORDER - 1)
-    chars = np.frombuffer("".join(pad + t for t in texts).encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+    chars = np.frombuffer("".join(pad + t for t in texts).encode("utf-32-le", "replace"), "<u4").astype(np.int32)
     chars[chars == 0] = 0xFFFD
     sizes = np.array([len(t) for t in texts], np.int64)
-    at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(texts) + 1) * (ORDER - 1), sizes)
+    at = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(np.arange(1, len(texts) + 1, dtype=np.int32) * (ORDER - 1), sizes)
     # 21 bits hold a code point, so the n-gram is numbered in two halves that fit into 63 bits each.
     first, second = (pd.factorize(_joined(chars, at, part))[0] for part in (range(ORDER - 1, 1, -1), (1, 0)))
     which, distinct = pd.factorize(first << 32 | second)
