@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
@@ -118,3 +118,44 @@ def new_customer_value(
         for h in horizons
     ]
     return brands.select("business_name", F.inline(F.array(*rows)))
+
+
+def gmv_changes(rollup: DataFrame, first_week: dt.date, last_week: dt.date) -> DataFrame:
+    """Per brand and week, how GMV changed with the customers it gained, won back, kept and lost.
+
+    ``rollup`` has the whole history. A customer of the week is retained if they
+    also ordered the week before, returned if they ordered in any earlier week,
+    else new; one of the week before who stayed away is lost. Each of a pair's weeks is
+    compared with the one before and the one after it, so the history is
+    shuffled once. Pairs with a null key are left out; a null GMV counts as 0.
+    """
+    known = F.col("passenger_id").isNotNull() & F.col("business_name").isNotNull()
+    weeks = rollup.where(known).groupBy("passenger_id", "business_name", "week_of").agg(F.coalesce(F.sum("gmv_usd"), F.lit(0.0)).alias("gmv"))
+    pair = Window.partitionBy("passenger_id", "business_name").orderBy("week_of")
+    weeks = weeks.select(
+        "*", F.lag("week_of").over(pair).alias("week_before"), F.lag("gmv").over(pair).alias("gmv_before"), F.lead("week_of").over(pair).alias("week_after")
+    )
+    kept = F.col("week_before") == F.date_sub("week_of", 7)
+    kind = F.when(F.col("week_before").isNull(), "new").when(kept, "retained").otherwise("returned")
+    came = F.struct("week_of", kind.alias("kind"), "gmv", F.when(kept, F.col("gmv_before")).otherwise(0.0).alias("previous"))
+    left = F.struct(F.date_add("week_of", 7).alias("week_of"), F.lit("lost").alias("kind"), F.lit(0.0).alias("gmv"), F.col("gmv").alias("previous"))
+    gone = F.coalesce(F.col("week_after") != F.date_add("week_of", 7), F.lit(True))
+    moves = weeks.select("business_name", F.inline(F.when(gone, F.array(came, left)).otherwise(F.array(came))))
+
+    def total(kind: str, measure: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(measure)).otherwise(0.0))
+
+    return (
+        moves.where(dates.weeks_between("week_of", first_week, last_week))
+        .groupBy("business_name", "week_of")
+        .agg(
+            F.sum("previous").alias("previous_gmv_usd"),
+            F.sum("gmv").alias("gmv_usd"),
+            *[F.count_if(F.col("kind") == k).alias(f"{k}_customers") for k in ("new", "returned", "retained", "lost")],
+            total("new", "gmv").alias("new_gmv_usd"),
+            total("returned", "gmv").alias("returned_gmv_usd"),
+            total("retained", "previous").alias("retained_previous_gmv_usd"),
+            total("retained", "gmv").alias("retained_gmv_usd"),
+            total("lost", "previous").alias("lost_gmv_usd"),
+        )
+    )

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekcohort.functions import dates
 from weekcohort.functions.tags import explode_tags, strip_whitespace
+from weekcohort.sources.schemas import MERCHANT_UPDATES
 from weekcohort.sources.tables import broadcast_if_small
 
 ATTRIBUTES = ["business_name", "outlet_name", "primary_cuisine_names", "city_id"]
@@ -55,6 +57,33 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+STATE = T.StructType(
+    [
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+        *[MERCHANT_UPDATES[name] for name in ATTRIBUTES],
+    ]
+)
+
+
+def snapshot_state(merchants: DataFrame) -> DataFrame:
+    """Outlets of the snapshot as state to which changes are added: every change is later than these."""
+    unchanged = [F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"), F.lit("snapshot").alias("op")]
+    return merchants.select("merchant_id", *unchanged, *ATTRIBUTES)
+
+
+def changed_state(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """``state`` after ``changes`` in any order. Deleted outlets stay as marks, so a late, older change can't bring them back."""
+    return latest_changes(state.unionByName(changes.select(*state.columns)))
+
+
+def standing_outlets(state: DataFrame) -> DataFrame:
+    """The outlets that are not deleted, with the last change applied to each."""
+    return state.where(F.col("op") != F.lit("delete")).select("merchant_id", *ATTRIBUTES, F.col("change_id").alias("last_change_id"))
+
+
 def snapshot_as_of(merchants: DataFrame, merchant_updates: DataFrame, moment: str | None = None) -> DataFrame:
     """The outlet dimension as of a UTC moment (all changes when ``moment`` is None)."""
     changes = distinct_changes(merchant_updates)

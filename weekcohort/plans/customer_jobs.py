@@ -17,7 +17,7 @@ from weekcohort.operators import churn_risk
 from weekcohort.operators import lifecycle as lc
 from weekcohort.operators.activity import rolling_active_customers
 from weekcohort.operators.milestones import refreshed_milestones
-from weekcohort.operators.movements import churned_destinations, new_customer_value, not_found_breakdown
+from weekcohort.operators.movements import churned_destinations, gmv_changes, new_customer_value, not_found_breakdown
 from weekcohort.operators.overlap import top_brand_pairs
 from weekcohort.operators.rollup import RollupSource, attach_merchants, weekly_rollup
 from weekcohort.operators.segments import BRAND
@@ -118,6 +118,11 @@ def churned_customer_destinations(spark: SparkSession, root: str, s: JobSettings
     return churned_destinations(lapsed, rollup.weeks(dates.add_weeks(s.report_week, -(s.active_days // 7)), s.report_week))
 
 
+def gmv_change_by_brand(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Per brand and report week, the change in GMV by customers gained, won back, kept and lost."""
+    return gmv_changes(_history(Sources(spark, root), s), s.backfill_first, s.backfill_last)
+
+
 def new_customer_value_by_brand(
     spark: SparkSession, root: str, s: JobSettings = DEFAULT, last_first_order: dt.date = dt.date(2025, 8, 4)
 ) -> DataFrame:

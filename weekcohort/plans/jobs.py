@@ -25,6 +25,7 @@ from weekcohort.operators.rollup import weekly_rollup as build_rollup
 from weekcohort.operators.segments import BRAND, CUISINE
 from weekcohort.plans import backfill, reports, runs
 from weekcohort.sources import ingest, store
+from weekcohort.sources.keyed import KeyedTable
 from weekcohort.sources import tables as tables_mod
 from weekcohort.sources.schemas import BOOKINGS, ROLLUP
 from weekcohort.sources.schemas import SOURCES as SOURCE_SCHEMAS
@@ -460,12 +461,12 @@ def city_weekly_kpis(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -
 
 
 def merchant_snapshot_as_of(spark: SparkSession, root: str, s: JobSettings = DEFAULT, moment: str = "2025-07-01 00:00:00") -> DataFrame:
-    """The outlet dimension as of ``moment`` (UTC), stored as a table keyed by outlet and read back."""
+    """The outlet dimension as of ``moment`` (UTC): the stored snapshot, with changed outlets updated in place."""
     src = Sources(spark, root)
-    merged = outlets.snapshot_as_of(src.merchants(), src.merchant_updates(), moment)
-    path = store.new_run_dir(spark, "merchants_as_of")
-    merged.repartition("merchant_id").sortWithinPartitions("merchant_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*outlets.DIMENSION)
+    table = KeyedTable(spark, store.new_run_dir(spark, "merchants_as_of"), "merchant_id", outlets.STATE)
+    table.create(outlets.snapshot_state(src.merchants()))
+    table.upsert(src.merchant_updates().where(F.col("changed_at") <= dates.instant(moment)), outlets.changed_state)
+    return outlets.standing_outlets(table.read())
 
 
 def merchant_versions(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:

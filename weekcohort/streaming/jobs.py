@@ -11,7 +11,7 @@ The rollup and the customer counts work on a batch alone: rows are aggregated
 within it and written as mergeable partial results (sums, counts, minima,
 maxima, customer sets), and readers merge them with one more aggregate. The
 first-order feed also reads the codes it has emitted so far, and the outlet
-dimension is written anew with every batch.
+dimension is changed in place, in the parts that a batch concerns.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from weekcohort.functions import dates
 from weekcohort.operators import outlets
 from weekcohort.operators.rollup import aggregate_rollup, attach_merchants, merge_rollup, qualifying_bookings
 from weekcohort.sources import store
+from weekcohort.sources.keyed import KeyedTable
 from weekcohort.sources.schemas import ROLLUP_KEY
 from weekcohort.sources.tables import broadcast_if_small
 from weekcohort.streaming import sinks
@@ -176,15 +177,8 @@ def read_first_order_feed(spark: SparkSession, table: str) -> DataFrame:
 # --- outlet dimension kept current from the change feed ------------------------------------
 
 
-def _state_rows(dimension: DataFrame) -> DataFrame:
-    """Dimension rows as versioned state: the last applied change key, or NULL for snapshot rows."""
-    return dimension.select(
-        "merchant_id",
-        *outlets.ATTRIBUTES,
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("long").alias("change_id"),
-        F.lit("snapshot").alias("op"),
-    )
+def _outlet_table(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, table, "merchant_id", outlets.STATE)
 
 
 def start_merchant_upsert(
@@ -196,36 +190,21 @@ def start_merchant_upsert(
 ) -> StreamingQuery:
     """Apply the outlet change feed as it arrives, in any order.
 
-    The stored state keeps, per outlet, its values and the ``(changed_at,
-    change_id)`` of the last applied change; deleted outlets stay as
-    tombstones so that a late, older change cannot bring them back. A change
-    replaces the state only when its key is greater, so repeats and late
-    arrivals are harmless. Each batch writes a complete new state version
-    computed from the previous recorded version.
+    The stored dimension keeps, per outlet, its values and the ``(changed_at,
+    change_id)`` of the last applied change, and marks of deleted outlets. A
+    change replaces an outlet only when its key is greater, so repeats, replays
+    and late arrivals are harmless. A batch rewrites only the parts of the table
+    that hold its outlets.
     """
-    spark = changes.sparkSession
+    stored = _outlet_table(changes.sparkSession, table)
+    stored.create(outlets.snapshot_state(merchants))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = sinks.latest_version(spark, table, before=batch_id)
-        if previous is None:
-            state = _state_rows(merchants)
-        else:
-            state = spark.read.parquet(table).where(F.col(sinks.BATCH) == F.lit(previous)).drop(sinks.BATCH)
-        incoming = batch.select("merchant_id", *outlets.ATTRIBUTES, "changed_at", "change_id", "op")
-        best = F.max(F.struct("changed_at", "change_id", "op", *outlets.ATTRIBUTES)).alias("s")
-        merged = state.unionByName(incoming).groupBy("merchant_id").agg(best).select(
-            "merchant_id", *[F.col(f"s.{c}").alias(c) for c in outlets.ATTRIBUTES], "s.changed_at", "s.change_id", "s.op"
-        )
-        sinks.write_batch(merged, table, batch_id)
-        sinks.log_version(spark, table, batch_id)
+        stored.upsert(batch, outlets.changed_state)
 
     return _start(changes, handle, checkpoint, "merchant_upsert_stream", trigger)
 
 
 def read_merchant_dimension(spark: SparkSession, table: str) -> DataFrame:
-    """The current outlet dimension: the newest state version without tombstones."""
-    version = sinks.latest_version(spark, table)
-    state = spark.read.parquet(table).where(F.col(sinks.BATCH) == F.lit(version))
-    return state.where(F.col("op") != F.lit("delete")).select(
-        "merchant_id", *outlets.ATTRIBUTES, F.col("change_id").alias("last_change_id")
-    )
+    """The current outlet dimension."""
+    return outlets.standing_outlets(_outlet_table(spark, table).read())
