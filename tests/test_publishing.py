@@ -60,6 +60,48 @@ def test_runs_keep_the_rollup_current_and_reports_as_published(spark, publicatio
         assert spark.table(f"{publication.schema}.{name}").select("partition_date").distinct().count() == 3
 
 
+def test_restated_reports_equal_those_of_all_bookings(spark, publication):
+    first, last = dt.date(2025, 6, 2), dt.date(2025, 6, 16)
+    src, schema = publication.inputs, publication.schema
+    before = {name: rows(spark.table(f"{schema}.{name}")) for name in publication.REPORTS}
+    changed = publication.restate_reports(first, last).collect()
+    assert changed and {r.report for r in changed} == set(publication.REPORTS)
+    rollup = weekly_rollup(src.bookings(), src.merchants(), dates.add_weeks(first, -8), last)
+    weeks = dates.mondays(first, last)
+    now = [row for week in weeks for row in rows(publishing.reports.brand_lifecycle(rollup, src.bookings(), src.first_bookings(), src.merchants(), week))]
+    assert rows(spark.table(f"{schema}.brand_lifecycle")) == sorted(now, key=str)
+
+    old, new = ({(r[0], r[1]): r for r in version} for version in (before["brand_lifecycle"], now))
+    wanted = {key: "removed" if key not in new else "added" if key not in old else "changed" for key in old.keys() | new.keys() if old.get(key) != new.get(key)}
+    found = {(r.segment, r.week_of): r for r in changed if r.report == "brand_lifecycle"}
+    assert {key: r.change for key, r in found.items()} == wanted
+    for key, r in found.items():
+        assert r.published_customers == (old[key][2] if key in old else None) and r.restated_customers == (new[key][2] if key in new else None)
+        assert r.restated_orders == (sum(new[key][7:11]) if key in new else None)
+    for name in publication.REPORTS:
+        weeks = {r.week_of for r in changed if r.report == name}
+        kept = spark.table(f"{schema}.{name}_published")
+        assert rows(kept) == [r for r in before[name] if r[-1] in weeks]
+    assert publication.restate_reports(first, last).count() == 0
+
+
+def test_report_differences(spark):
+    week = dt.date(2025, 6, 2)
+    columns = "cuisine string, distinct_pax_id long, a_no_of_orders long, b_no_of_orders long, gmv double, partition_date date"
+    old = [(None, 1, 1, 2, 5.0, week), ("", 1, 1, 0, None, week), ("gone", 2, 1, 1, 1.0, week), ("same", 1, 1, 1, 1.0, week), ("null", 1, 1, 1, None, week)]
+    new = [(None, 1, 1, 3, 5.0, week), ("", 1, 1, 0, None, week), ("came", 3, 0, 4, 1.0, week), ("same", 1, 1, 1, 1.0 + 1e-9, week), ("null", 1, 1, 1, 0.0, week)]
+    found = publishing.report_differences("r", spark.createDataFrame(old, columns), spark.createDataFrame(new, columns)).collect()
+    assert sorted((tuple(r) for r in found), key=str) == sorted(
+        [
+            ("r", None, week, "changed", 1, 1, 3, 4),
+            ("r", "gone", week, "removed", 2, None, 2, None),
+            ("r", "came", week, "added", None, 3, None, 4),
+            ("r", "null", week, "changed", 1, 1, 2, 2),
+        ],
+        key=str,
+    )
+
+
 def test_jobs_read_catalog_tables(spark, data_dir, publication):
     assert rows(jobs.first_order_by_brand(spark, f"catalog:{publication.schema}")) == rows(jobs.first_order_by_brand(spark, str(data_dir / "odd")))
 

@@ -47,12 +47,8 @@ def _stored_history(spark: SparkSession, src: Sources, s: JobSettings) -> DataFr
     return store.read_weeks(spark, path, schema=ROLLUP)
 
 
-def weekly_reports_as_published(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
-    """The brand lifecycle reports of every report week, each as it stood when the week had just ended.
-
-    Runs the weekly publication for every Monday of the history, one after the
-    other, on a catalog schema of its own. Each run sees what had arrived by then.
-    """
+def _published_weeks(spark: SparkSession, root: str, s: JobSettings) -> WeeklyPublication:
+    """Run the weekly publication for every Monday of the history, one after the other, each on what had arrived by then."""
     folder = store.new_run_dir(spark, "published")
     schema = root.removeprefix(CATALOG) if root.startswith(CATALOG) else f"published_{folder[-12:]}"
     if not root.startswith(CATALOG):
@@ -66,7 +62,17 @@ def weekly_reports_as_published(spark: SparkSession, root: str, s: JobSettings =
         if week >= s.backfill_first:
             publication.publish_reports(run_day)
         previous = run_day
-    return spark.table(f"{schema}.brand_lifecycle")
+    return publication
+
+
+def weekly_reports_as_published(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """The brand lifecycle reports of every report week, each as it stood when the week had just ended."""
+    return spark.table(f"{_published_weeks(spark, root, s).schema}.brand_lifecycle")
+
+
+def published_report_restatement(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Report rows that late bookings have made wrong since they were published, after these reports were restated."""
+    return _published_weeks(spark, root, s).restate_reports(s.backfill_first, s.backfill_last)
 
 
 def weekly_report_backfill_run(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:

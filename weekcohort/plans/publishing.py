@@ -15,10 +15,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,11 +106,94 @@ class WeeklyPublication:
         made = dict(zip(self.REPORTS, (brands, cuisines.withColumn(PARTITION, F.col("week_of")), churn), strict=True))
         _at_once([lambda name=name, df=df: self.report(name, df.schema).replace(df, [week]) for name, df in made.items()])
 
+    def restate_reports(self, first_week: dt.date, last_week: dt.date) -> DataFrame:
+        """Make the reports of these weeks again from all bookings there are, and replace the weeks that differ.
+
+        What was published first stays in ``<report>_published``. Returns the
+        report rows that differ, see ``report_differences``; run again without new
+        bookings, it finds none and changes nothing.
+        """
+        rules, src = self.rules, self.inputs
+        rollup = weekly_rollup(src.bookings(), src.merchants(), dates.add_weeks(first_week, -rules.lookback_weeks), last_week, rules.city_id, rules.state)
+        made = _reports_of_weeks(rollup, src.bookings(), src.first_bookings(), src.merchants(), first_week, last_week, rules)
+        found = []
+        for name, df in made.items():
+            current = self.report(name, df.schema)
+            new = df.select(*self.spark.table(current.name).columns).checkpoint()
+            changed = report_differences(name, current.weeks(first_week, last_week), new).checkpoint()
+            weeks = sorted(row.week_of for row in changed.select("week_of").distinct().collect())
+            published = self.report(f"{name}_published", new.schema)
+            for week in weeks:
+                place = current.place(week)
+                if place is not None:
+                    published.keep_first(week, place)
+            if weeks:
+                current.replace(new, weeks)
+            found.append(changed)
+        return reduce(DataFrame.unionByName, found)
+
     def report(self, name: str, columns: T.StructType) -> WeeklyTable:
         """The table of published reports ``name``."""
         return WeeklyTable(self.spark, f"{self.schema}.{name}", f"{self.folder}/{name}", columns)
 
 
+def report_differences(name: str, published: DataFrame, restated: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Rows of a report that two versions of it don't share, by segment (the first column) and week.
+
+    ``change`` is ``removed``, ``added`` or ``changed``: another count, or a sum
+    that differs by more than ``tolerance`` of its size or is null on one side only.
+    Customers and summed orders are null on a side without the row.
+    """
+    segment, week = published.columns[0], PARTITION
+    values = [f for f in published.schema.fields if not isinstance(f.dataType, T.DateType) and f.name != segment]
+
+    def side(rows: DataFrame) -> DataFrame:
+        orders = reduce(add, [F.coalesce(F.col(f.name), F.lit(0)) for f in values if f.name.endswith("no_of_orders")])
+        return rows.select(
+            F.col(segment).isNull().alias("no_segment"),
+            F.coalesce(F.col(segment), F.lit("")).alias("segment"),
+            F.col(week).alias("week_of"),
+            F.struct(F.col("distinct_pax_id").alias("customers"), orders.alias("orders"), *[f.name for f in values]).alias("row"),
+        )
+
+    keys = ["no_segment", "segment", "week_of"]
+    old, new = side(published).withColumnRenamed("row", "old"), side(restated).withColumnRenamed("row", "new")
+
+    def differs(field: T.StructField) -> Column:
+        a, b = F.col(f"old.{field.name}"), F.col(f"new.{field.name}")
+        if isinstance(field.dataType, T.DoubleType):
+            return (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > tolerance * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+        return ~a.eqNullSafe(b)
+
+    change = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").when(reduce(or_, map(differs, values)), "changed")
+    return (
+        old.join(new, keys, "full")
+        .select(
+            F.lit(name).alias("report"),
+            F.when(~F.col("no_segment"), F.col("segment")).alias("segment"),
+            "week_of",
+            change.alias("change"),
+            F.col("old.customers").alias("published_customers"),
+            F.col("new.customers").alias("restated_customers"),
+            F.col("old.orders").cast("long").alias("published_orders"),
+            F.col("new.orders").cast("long").alias("restated_orders"),
+        )
+        .where("change IS NOT NULL")
+    )
+
+
+def _reports_of_weeks(
+    rollup: DataFrame, bookings: DataFrame, first_bookings: DataFrame, merchants: DataFrame, first_week: dt.date, last_week: dt.date, rules: ReportRules
+) -> dict[str, DataFrame]:
+    """The three reports of a range of weeks by name, each made in one pass."""
+    firsts, limits = (bookings, first_bookings, merchants, first_week, last_week), (rules.active_days, rules.lookback_weeks)
+    return {
+        "brand_lifecycle": backfill.lifecycle_backfill(rollup, *firsts, BRAND, *limits).withColumn(PARTITION, F.col("week_of")),
+        "cuisine_lifecycle": backfill.lifecycle_backfill(rollup, *firsts, CUISINE, *limits).withColumn(PARTITION, F.col("week_of")),
+        "brand_churn": backfill.churn_backfill(rollup, first_week, last_week, BRAND, *limits),
+    }
+
+
 def backfill_reports(
     tables: CommittedTables,
     bookings: DataFrame,
@@ -140,12 +223,7 @@ def backfill_reports(
         if missing:
             batch.write("rollup", weekly_rollup(bookings, merchants, missing[0], missing[-1], rules.city_id, rules.state), missing)
         rollup = batch.read("rollup", ROLLUP, dates.add_weeks(low, -rules.lookback_weeks), high)
-        firsts, limits = (bookings, first_bookings, merchants, low, high), (rules.active_days, rules.lookback_weeks)
-        made = {
-            "brand_lifecycle": backfill.lifecycle_backfill(rollup, *firsts, BRAND, *limits).withColumn(PARTITION, F.col("week_of")),
-            "cuisine_lifecycle": backfill.lifecycle_backfill(rollup, *firsts, CUISINE, *limits).withColumn(PARTITION, F.col("week_of")),
-            "brand_churn": backfill.churn_backfill(rollup, low, high, BRAND, *limits),
-        }
+        made = _reports_of_weeks(rollup, bookings, first_bookings, merchants, low, high, rules)
         _at_once([lambda name=name, df=df: batch.write(name, df, weeks) for name, df in made.items()])
         batch.commit()
     stored = tables.entries().where(F.col("request") == request)

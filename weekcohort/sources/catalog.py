@@ -57,3 +57,15 @@ class WeeklyTable:
     def weeks(self, first: dt.date, last: dt.date) -> DataFrame:
         """The rows of a closed range of weeks; no other partition is opened."""
         return self.spark.table(self.name).where(F.col(PARTITION).between(F.lit(first), F.lit(last)))
+
+    def place(self, week: dt.date) -> str | None:
+        """The folder that holds a week now, or None if the week has no rows."""
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        if f"{PARTITION}={week}" not in known:
+            return None
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} PARTITION ({PARTITION} = '{week}')").collect()
+        return next(row.data_type for row in details if row.col_name == "Location")
+
+    def keep_first(self, week: dt.date, folder: str) -> None:
+        """Take a week from files that another table wrote, unless this table has the week already."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({PARTITION} = '{week}') LOCATION '{folder}'")
