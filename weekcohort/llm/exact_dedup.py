@@ -113,7 +113,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         done = (F.col("blocks") <= width) & (F.col("blocks") > width // 2)
         whole = whole.unionByName(level.where(done).select("doc_id", "text_sha256", "blocks", "name"))
         level = level.where(F.col("blocks") > width)
-    groups = whole.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join shuffles both sides anew and can split the rows of a very common text.
+    groups = stored(whole.groupBy("blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "text-groups")
     return whole.join(groups, ["blocks", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

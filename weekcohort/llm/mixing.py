@@ -18,6 +18,8 @@ from weekcohort.llm.shared import stored, with_start
 BLOCK_WORDS = 256
 #: Slots in an output shard, on average.
 SHARD_SLOTS = 65536
+#: Slots that one task makes.
+SLOTS_AT_ONCE = 1 << 16
 #: A word is used at most so many times.
 MOST_REPEATS = 3
 ROUNDS = 12
@@ -79,7 +81,6 @@ def mixed_slots(targets: DataFrame) -> DataFrame:
     full blocks in an order of its own and ends with the shorter last block; the
     last slot takes only the words that are missing to the target.
     """
-    chunk = 1 << 16
     words = F.round("target").cast("long")
     full, rest = F.floor(F.col("source_size") / BLOCK_WORDS), F.col("source_size") % BLOCK_WORDS
     passes = (
@@ -93,9 +94,11 @@ def mixed_slots(targets: DataFrame) -> DataFrame:
     total = F.sum("slots").over(Window.partitionBy())
     dealt = (
         passes.withColumn("shards", F.ceil(total / SHARD_SLOTS))
-        .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(chunk).cast("long"))))
-        .repartition("source_no", "in_pass", "first")
-        .withColumn("slot", F.explode(F.sequence("first", F.least("slots", F.col("first") + chunk) - 1)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_AT_ONCE).cast("long"))))
+    )
+    # A row each for many slots; without a number of partitions, Spark would put such few rows into one task.
+    dealt = dealt.repartition(max(1, dealt.count())).withColumn(
+        "slot", F.explode(F.sequence("first", F.least("slots", F.col("first") + SLOTS_AT_ONCE) - 1))
     )
     which = [F.lit(SEED), F.col("source_no"), F.col("in_pass")]
     return dealt.select(
