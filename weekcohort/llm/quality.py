@@ -48,8 +48,10 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     sizes = np.array([len(t) for t in texts], np.int64)
     at = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(np.arange(1, len(texts) + 1, dtype=np.int32) * (ORDER - 1), sizes)
     # 21 bits hold a code point, so the n-gram is numbered in two halves that fit into 63 bits each.
-    first, second = (pd.factorize(_joined(chars, at, part))[0] for part in (range(ORDER - 1, 1, -1), (1, 0)))
-    which, distinct = pd.factorize(first << 32 | second)
+    halves = pd.factorize(_joined(chars, at, range(ORDER - 1, 1, -1)))[0]
+    halves <<= 32
+    halves |= pd.factorize(_joined(chars, at, (1, 0)))[0]
+    which, distinct = pd.factorize(halves)
     example = np.zeros(len(distinct), np.int64)
     example[which[::-1]] = at[::-1]
     return np.stack([chars[example - back] for back in range(ORDER - 1, -1, -1)], axis=1), which, sizes
@@ -57,7 +59,11 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _joined(chars: np.ndarray, at: np.ndarray, backs: range | tuple[int, ...]) -> np.ndarray:
     """The characters so far back from each place, as one number."""
-    return reduce(lambda code, back: code << 21 | chars[at - back], backs, np.zeros(len(at), np.int64))
+    code = np.zeros(len(at), np.int64)
+    for back in backs:
+        code <<= 21
+        code |= chars[at - back]
+    return code
 
 
 def _strings(rows: np.ndarray) -> np.ndarray:
@@ -167,9 +173,10 @@ def _block_ngrams(docs: pa.Table, trusted: pa.Table) -> pa.Table:
 def _block_perplexities(docs: pa.Table, model: pa.Table) -> pa.Table:
     grams, which, sizes = ngrams(_texts(docs))
     scores = log_probabilities(grams, model.select(["gram", "log_p", "log_rest"]).to_pandas().set_index("gram"))
-    ends = np.cumsum(sizes)
-    sums = np.concatenate(([0], np.cumsum(scores[which])))
-    values = np.exp((sums[ends - sizes] - sums[ends]) / np.maximum(sizes, 1))
+    ends, sums = np.cumsum(sizes), scores[which]
+    np.cumsum(sums, out=sums)
+    before, until = (np.where(at > 0, np.take(sums, at - 1, mode="clip") if len(sums) else 0.0, 0.0) for at in (ends - sizes, ends))
+    values = np.exp((before - until) / np.maximum(sizes, 1))
     found = docs.select(["doc_id", "lang", "held_out"]).append_column("chars", pa.array(sizes))
     return found.append_column("perplexity", pa.array(values, mask=sizes == 0))
 
