@@ -74,9 +74,9 @@ def booking_quality_by_week(bookings: DataFrame, merchants: DataFrame, cities: D
 MEDIAN_ACCURACY = 1_000
 
 
-def _rated_days(bookings: DataFrame) -> DataFrame:
+def _rated_days(bookings: DataFrame, place: str) -> DataFrame:
     return bookings.where(F.col("fx_one_usd").isNotNull() & F.col("date_local").isNotNull()).select(
-        "city_id", dates.order_date(bookings).alias("order_date"), "fx_one_usd"
+        place, dates.order_date(bookings).alias("order_date"), "fx_one_usd"
     )
 
 
@@ -104,8 +104,10 @@ def _middle_rates(hist: DataFrame, keys: list[str]) -> DataFrame:
     return ranked.groupBy(*keys).agg(rate_at(lo).alias("lo_rate"), rate_at(hi).alias("hi_rate"))
 
 
-def fx_medians(bookings: DataFrame, accuracy: int = MEDIAN_ACCURACY, margin: float | None = None) -> DataFrame:
-    """Exact median exchange rate per city and order date.
+def fx_medians(
+    bookings: DataFrame, accuracy: int = MEDIAN_ACCURACY, margin: float | None = None, place: str = "city_id"
+) -> DataFrame:
+    """Exact median exchange rate per city (or other column ``place``) and order date.
 
     A city-day can hold a large share of all rows with nearly as many distinct
     rates, so no group is ranked whole in one task. A mergeable quantile
@@ -116,8 +118,8 @@ def fx_medians(bookings: DataFrame, accuracy: int = MEDIAN_ACCURACY, margin: flo
     of twice that covers the middle; a group whose middle positions still fall
     outside its band is answered exactly from its full per-rate counts.
     """
-    keys = ["city_id", "order_date"]
-    rated = _rated_days(bookings)
+    keys = [place, "order_date"]
+    rated = _rated_days(bookings, place)
     d = 2.0 / accuracy if margin is None else margin
     bounds = rated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"),

@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
-from weekcohort.operators import churn_risk
+from weekcohort.operators import churn_risk, order_forecast
 from weekcohort.operators import lifecycle as lc
 from weekcohort.operators.activity import rolling_active_customers
 from weekcohort.operators.milestones import refreshed_milestones
 from weekcohort.operators.movements import churned_destinations, gmv_changes, new_customer_value, not_found_breakdown
+from weekcohort.operators.new_outlets import new_outlet_customers as outlet_customers
 from weekcohort.operators.overlap import top_brand_pairs
-from weekcohort.operators.rollup import RollupSource, attach_merchants, weekly_rollup
+from weekcohort.operators.promotions import promotion_effect
+from weekcohort.operators.rates import at_trusted_rates, brand_weeks_at_both_rates, trusted_rates
+from weekcohort.operators.rollup import RollupSource, attach_merchants, rollup_date_range, weekly_rollup
 from weekcohort.operators.segments import BRAND
 from weekcohort.plans import backfill
+from weekcohort.plans.erasure import erase_inactive_customers, store_customer_tables
 from weekcohort.plans.jobs import DEFAULT, JobSettings
 from weekcohort.plans.publishing import ReportRules, WeeklyPublication, backfill_reports
 from weekcohort.sources import catalog, store
@@ -150,3 +154,56 @@ def churn_risk_score(spark: SparkSession, root: str, s: JobSettings = DEFAULT, w
         churn_risk.held_out_report(scores, rollup, s.history_start, week).write.parquet(f"{path}/evaluation")
         _log.info("churn scores of %s against outcomes: %s", week, spark.read.parquet(f"{path}/evaluation").first().asDict())
     return scores
+
+
+def customer_order_forecast(spark: SparkSession, root: str, s: JobSettings = DEFAULT, week: dt.date = dt.date(2025, 9, 22)) -> DataFrame:
+    """The number of orders that each recent customer is expected to place in the four weeks after ``week``.
+
+    The forecast is stored. Once these weeks are over, its error is stored beside it and logged.
+    """
+    rollup = _stored_history(spark, Sources(spark, root), s)
+    path = store.new_run_dir(spark, "order_forecast")
+    order_forecast.order_forecast(rollup, s.history_start, week).write.parquet(f"{path}/forecast")
+    forecast = spark.read.parquet(f"{path}/forecast")
+    if dates.add_weeks(week, order_forecast.HORIZON_WEEKS) <= s.history_end:
+        order_forecast.held_out_report(forecast, rollup, week).write.parquet(f"{path}/evaluation")
+        _log.info("order forecast of %s against orders: %s", week, spark.read.parquet(f"{path}/evaluation").first().asDict())
+    return forecast
+
+
+def promotion_effect_by_label(spark: SparkSession, root: str, s: JobSettings = DEFAULT, weeks_after: int = 4) -> DataFrame:
+    """Per brand and lifecycle label, how often customers with and without a promotion order again within four weeks."""
+    src = Sources(spark, root)
+    rollup, last = _stored_history(spark, src, s), dates.add_weeks(s.backfill_last, -weeks_after)
+    cohort = lc.first_order_cohort(src.bookings(), src.first_bookings(), src.merchants(), s.backfill_first, BRAND, last)
+    labels = backfill.label_current_weeks(rollup, cohort, s.backfill_first, last, BRAND, s.active_days, s.lookback_weeks)
+    return promotion_effect(labels, rollup, weeks_after)
+
+
+def new_outlet_customers(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Per newly opened outlet, how many of its customers are new, come from other brands or knew the brand."""
+    src = Sources(spark, root)
+    return outlet_customers(src.bookings(), src.first_bookings(), src.merchants(), src.merchant_updates(), s.history_start, s.state)
+
+
+def gmv_at_trusted_rates_by_brand(spark: SparkSession, root: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Per brand and week, GMV and promotion as reported and at one trusted exchange rate per currency and day.
+
+    Stores the rates, and a rollup at these rates that reports can read in place of the usual one.
+    """
+    src = Sources(spark, root)
+    path = store.new_run_dir(spark, "trusted_rates")
+    first_day, last_day = rollup_date_range(s.history_start, s.history_end)
+    trusted_rates(src.bookings(), src.cities(), first_day, last_day).write.parquet(f"{path}/rates")
+    bookings = at_trusted_rates(src.bookings(), src.cities(), spark.read.parquet(f"{path}/rates"))
+    restated = weekly_rollup(bookings, src.merchants(), s.history_start, s.history_end, s.city_id, s.state)
+    store.write_weeks(restated, f"{path}/rollup", dates.mondays(first_day, last_day))
+    return brand_weeks_at_both_rates(_history(src, s), store.read_weeks(spark, f"{path}/rollup", schema=ROLLUP))
+
+
+def inactive_customer_erasure(spark: SparkSession, root: str, s: JobSettings = DEFAULT, since: dt.date = dt.date(2025, 4, 28)) -> DataFrame:
+    """Erase customers without bookings ``since`` that day from stored tables; returns what changed per table and week."""
+    src = Sources(spark, root)
+    tables = CommittedTables(spark, store.new_run_dir(spark, "customer_tables"))
+    store_customer_tables(tables, src.bookings(), _history(src, s), src.first_bookings())
+    return erase_inactive_customers(tables, since)
