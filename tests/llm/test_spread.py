@@ -6,7 +6,7 @@ import contextlib
 
 from pyspark.sql import functions as F
 
-from weekcohort.llm import exact_dedup, mixing
+from weekcohort.llm import components, exact_dedup, mixing
 
 
 def test_slots_are_made_in_many_tasks(spark, monkeypatch):
@@ -44,3 +44,19 @@ def test_rows_of_a_very_common_text_are_split(spark):
         assert found.where("group_size = 15000 AND keep_id = 19999").count() == 15_000
         found.collect()
         assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_edges_of_a_very_common_node_are_split(spark, monkeypatch):
+    plans, store = [], components.stored
+
+    def watched(df, label):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(components, "stored", watched)
+    star = spark.range(1, 20_000, numPartitions=8).select(F.col("id").alias("a"), F.when(F.col("id") % 4 != 0, 0).otherwise(F.col("id") - 1).alias("b"))
+    with low_skew_limits(spark):
+        found = components.connected_components(star)
+        assert found.where("component = 0").count() == found.count() == 20_000
+    assert any("skew=true" in plan for plan in plans)

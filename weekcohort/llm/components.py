@@ -11,10 +11,10 @@ from weekcohort.llm.shared import stored
 def _nearest(edges: DataFrame) -> DataFrame:
     """Smallest neighbour of each node ``a``, itself included.
 
-    The sum makes ``a`` a new column, which Spark shuffles anew for a join. Only
-    between two fresh shuffles can it split the edges of a very common node.
+    Stored, so that a join shuffles it anew. Only between two fresh shuffles can
+    Spark split the edges of a very common node.
     """
-    return edges.groupBy("a").agg(F.min("b").alias("low")).select((F.col("a") + 0).alias("a"), F.least("a", "low").alias("low"))
+    return stored(edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "nearest-nodes")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which keeps components as they are and ends with each node tied to its
     component's smallest. The number of rounds grows with the logarithm of the
     longest path. Smallest neighbours are found with partial aggregation, so a
-    node with most of the edges is no burden to one task. Rows with a null end
+    node with most of the edges is no burden to one task, and its edges are joined in split parts. Rows with a null end
     and edges from a node to itself join nothing.
     """
     edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
@@ -36,9 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         state = seen
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (
-            both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        )
+        larger = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = stored(larger.distinct(), "larger-neighbours")
         low = _nearest(larger)
         smaller = larger.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(smaller.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "edges")

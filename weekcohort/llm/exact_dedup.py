@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcohort.llm.shared import lower_ascii, stored
+from weekcohort.llm.shared import lower_ascii, stored, unused_name
 
 #: Characters in a block. Most documents fit into one.
 BLOCK_CHARS = 16384
@@ -122,7 +122,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were."""
+    name = unused_name(docs, "text_key")
     key = F.struct(F.col(id_col).alias("id"), F.sha2(lower_ascii(F.col(text_col)), 256).alias("text"))
     kept = duplicate_groups(docs, id_col, text_col).where("kept")
-    kept = kept.select(F.struct(F.col("doc_id").alias("id"), F.col("text_sha256").alias("text")).alias("_key"))
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    kept = kept.select(F.struct(F.col("doc_id").alias("id"), F.col("text_sha256").alias("text")).alias(name))
+    return docs.withColumn(name, key).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

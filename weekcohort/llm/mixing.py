@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcohort.llm.shared import stored, with_start
+from weekcohort.llm.shared import stored, unused_name, with_start
 
 BLOCK_WORDS = 256
 #: Slots in an output shard, on average.
@@ -192,8 +192,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     comes up to ``MOST_REPEATS`` times, one that the share leaves out not at all.
     """
     placed, targets = placed_documents(docs, id_col, text_col, source_col)
-    parts = mixed_parts(placed, targets).select(F.col("doc_id").alias("_mix_id"), "in_pass", "first", "words")
-    own = parts.groupBy("_mix_id").agg(F.sort_array(F.collect_list(F.struct("in_pass", "first", "words"))).alias("_mix_parts"))
+    mix_id, mix_parts, mix_text = (unused_name(docs, stem) for stem in ("mix_id", "mix_parts", "mix_text"))
+    parts = mixed_parts(placed, targets).select(F.col("doc_id").alias(mix_id), "in_pass", "first", "words")
+    own = parts.groupBy(mix_id).agg(F.sort_array(F.collect_list(F.struct("in_pass", "first", "words"))).alias(mix_parts))
     words_with_space = F.regexp_extract_all(text_col, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*+"), F.lit(0))
 
     def part_texts(words: Column) -> Column:
@@ -201,12 +202,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
             some = F.slice(words, (part["first"] + 1).cast("int"), part["words"].cast("int"))
             return F.when((part["first"] == 0) & (part["words"] == F.size(words)), F.col(text_col)).otherwise(F.array_join(some, ""))
 
-        return F.transform(joined(F.col("_mix_parts")), text_of)
+        return F.transform(joined(F.col(mix_parts)), text_of)
 
     # As a variable of the outer function, a text's words are found once, not for each of its parts.
     texts = F.flatten(F.transform(F.array(words_with_space), part_texts))
     return (
-        docs.join(own, F.col(id_col).eqNullSafe(F.col("_mix_id")))
-        .withColumn("_mix_text", F.explode(texts))
-        .select(*[F.col("_mix_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])
+        docs.join(own, F.col(id_col).eqNullSafe(F.col(mix_id)))
+        .withColumn(mix_text, F.explode(texts))
+        .select(*[F.col(mix_text).alias(c) if c == text_col else F.col(c) for c in docs.columns])
     )

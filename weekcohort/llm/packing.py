@@ -4,7 +4,7 @@ Each document is cut into pieces whose lengths are powers of two, as in the
 binary form of its length: full-length pieces first, then one piece for each
 set bit of what is left. Every piece is a sequence of its own and batches are
 drawn from sequences of equal length, so no sequence crosses documents and
-none is padded.
+none is padded. ``write_buckets`` stores the sequences by length for such batches.
 """
 
 from __future__ import annotations
@@ -112,3 +112,12 @@ def pack(
         run, "doc_id long, start long, length long, ids binary, doc_tokens long"
     )
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+
+
+def write_buckets(pieces: DataFrame, path: str) -> None:
+    """Store packed sequences in a folder for each length, ``<path>/length=<n>``, from which batches of equal length are read.
+
+    Tasks are sized by what a length holds: short ones share a task, and the
+    longest, which has most of the tokens, is split over many.
+    """
+    pieces.hint("rebalance", "length").write.partitionBy("length").parquet(path)

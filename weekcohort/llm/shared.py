@@ -45,6 +45,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A column name that ``df`` doesn't have, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with only A-Z lower-cased; null counts as empty."""
     text = F.coalesce(text, F.lit(""))

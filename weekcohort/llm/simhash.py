@@ -102,18 +102,14 @@ def near_links(prints: DataFrame) -> DataFrame:
     and tied to the smallest node that meets it there. Two fingerprints meet
     if and only if they are at most two bits apart, so nothing is lost.
     """
-    indexed = stored(
-        prints.select("node", "bits", F.explode(_chains(flipped=False)).alias("chain")).withColumn(
-            "sharing", F.count("*").over(Window.partitionBy("chain"))
-        ),
-        "chains",
-    )
+    indexed = stored(prints.select("node", "bits", F.explode(_chains(flipped=False)).alias("chain")), "chains")
+    sharing = indexed.groupBy("chain").agg(F.count("*").alias("sharing"))
+    many = stored(sharing.where(F.col("sharing") > PAIRED_UP_TO).select("chain"), "common-chains")
     probes = prints.select("node", "bits", F.explode(_chains(flipped=True)).alias("chain"))
-    few = indexed.where(F.col("sharing") <= PAIRED_UP_TO).select("chain", F.col("node").alias("b"), F.col("bits").alias("other"))
+    few = indexed.join(many, "chain", "left_anti").select("chain", F.col("node").alias("b"), F.col("bits").alias("other"))
     links = (
         probes.join(few, "chain").where((F.col("node") != F.col("b")) & _close("bits", "other")).select(F.col("node").alias("a"), "b")
     )
-    many = stored(indexed.where(F.col("sharing") > PAIRED_UP_TO).select("chain").distinct(), "common-chains")
     if many.isEmpty():
         return links
     flips = F.array(F.lit(0).cast("long"), *[F.shiftleft(F.lit(1).cast("long"), b) for b in range(64)])
