@@ -6,7 +6,7 @@ import contextlib
 
 from pyspark.sql import functions as F
 
-from weekcohort.llm import components, exact_dedup, mixing
+from weekcohort.llm import components, exact_dedup, mixing, simhash
 
 
 def test_slots_are_made_in_many_tasks(spark, monkeypatch):
@@ -60,3 +60,10 @@ def test_edges_of_a_very_common_node_are_split(spark, monkeypatch):
         found = components.connected_components(star)
         assert found.where("component = 0").count() == found.count() == 20_000
     assert any("skew=true" in plan for plan in plans)
+
+
+def test_probes_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(0, 2_000).select(F.col("id").alias("node"), F.xxhash64("id").alias("bits"))
+    plan = simhash.near_links(prints)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

@@ -101,6 +101,10 @@ def near_links(prints: DataFrame) -> DataFrame:
     instead each of its fingerprints is spread over the 64 values one bit away
     and tied to the smallest node that meets it there. Two fingerprints meet
     if and only if they are at most two bits apart, so nothing is lost.
+
+    Each fingerprint gives dozens of probes, which Spark's size estimate doesn't
+    see. The merge hint keeps it from broadcasting them, which would fill the
+    driver's memory.
     """
     indexed = stored(prints.select("node", "bits", F.explode(_chains(flipped=False)).alias("chain")), "chains")
     sharing = indexed.groupBy("chain").agg(F.count("*").alias("sharing"))
@@ -108,7 +112,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     probes = prints.select("node", "bits", F.explode(_chains(flipped=True)).alias("chain"))
     few = indexed.join(many, "chain", "left_anti").select("chain", F.col("node").alias("b"), F.col("bits").alias("other"))
     links = (
-        probes.join(few, "chain").where((F.col("node") != F.col("b")) & _close("bits", "other")).select(F.col("node").alias("a"), "b")
+        probes.join(few.hint("merge"), "chain").where((F.col("node") != F.col("b")) & _close("bits", "other")).select(F.col("node").alias("a"), "b")
     )
     if many.isEmpty():
         return links
