@@ -67,3 +67,9 @@ def test_probes_of_fingerprints_are_not_broadcast(spark):
     plan = simhash.near_links(prints)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_nearest_nodes_are_not_broadcast(spark):
+    edges = spark.range(1, 2_000).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+    plan = edges.join(components._nearest(edges), "a")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -12,9 +12,12 @@ def _nearest(edges: DataFrame) -> DataFrame:
     """Smallest neighbour of each node ``a``, itself included.
 
     Stored, so that a join shuffles it anew. Only between two fresh shuffles can
-    Spark split the edges of a very common node.
+    Spark split the edges of a very common node. The merge hint rules out a
+    broadcast: most nodes share few neighbours, so the files are far smaller than
+    the rows would be in the driver's memory.
     """
-    return stored(edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "nearest-nodes")
+    low = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return stored(low, "nearest-nodes").hint("merge")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
