@@ -57,6 +57,15 @@ def accept_on_time(rows: DataFrame, offsets: DataFrame, grace_days: int = 7) ->
     return placed.where(F.col("ingested_at") <= deadline).drop("utc_offset_minutes")
 
 
+def shuffled_outlets(merchants: DataFrame) -> DataFrame:
+    """The outlets, marked to be joined by a shuffle.
+
+    Every batch joins them anew. If Spark broadcast them, the whole table would
+    pass through its driver once for each batch.
+    """
+    return merchants.hint("merge")
+
+
 # --- continuous weekly rollup ----------------------------------------------------
 
 
@@ -82,7 +91,7 @@ def start_weekly_rollup(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = accept_on_time(qualifying_bookings(batch, start, end, city_id, state), offsets, grace_days)
-        partial = aggregate_rollup(attach_merchants(rows, merchants))
+        partial = aggregate_rollup(attach_merchants(rows, shuffled_outlets(merchants)))
         sinks.write_batch(partial, table, batch_id, ("partition_date",))
 
     return _start(bookings, handle, checkpoint, "weekly_rollup_stream", trigger)
@@ -163,7 +172,7 @@ def start_first_order_feed(
         if emitted is not None:
             emitted = emitted.where(F.col(sinks.BATCH) < F.lit(batch_id)).select("booking_code")
             earliest = earliest.join(emitted, on="booking_code", how="left_anti")
-        branded = earliest.join(merchants.select("merchant_id", "business_name"), on="merchant_id", how="left")
+        branded = earliest.join(shuffled_outlets(merchants.select("merchant_id", "business_name")), on="merchant_id", how="left")
         out = branded.select("booking_code", "passenger_id", "business_name", "date_local", "first_ingested_at")
         sinks.write_batch(out, table, batch_id)
 
