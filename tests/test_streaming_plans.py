@@ -13,7 +13,7 @@ from weekcohort.streaming import jobs as streaming
 FIRST, LAST = dt.date(2025, 3, 3), dt.date(2025, 10, 20)
 
 
-@pytest.mark.parametrize("job", ["weekly_rollup", "first_order_feed"])
+@pytest.mark.parametrize("job", ["weekly_rollup", "brand_week_customers", "first_order_feed"])
 def test_outlets_are_not_broadcast_for_each_batch(spark, data_dir, tmp_path, monkeypatch, job):
     src, plans = Sources(spark, str(data_dir / "sf0.01")), []
     src.bookings().limit(500).write.parquet(f"{tmp_path}/arrived")
@@ -22,6 +22,8 @@ def test_outlets_are_not_broadcast_for_each_batch(spark, data_dir, tmp_path, mon
     places, now = (f"{tmp_path}/out", f"{tmp_path}/checkpoint"), {"availableNow": True}
     if job == "weekly_rollup":
         query = streaming.start_weekly_rollup(stream, src.merchants(), src.cities(), *places, FIRST, LAST, trigger=now)
+    elif job == "brand_week_customers":
+        query = streaming.start_brand_week_customers(stream, src.merchants(), *places, FIRST, LAST, trigger=now)
     else:
         query = streaming.start_first_order_feed(stream, src.first_bookings(), src.merchants(), *places, trigger=now)
     query.awaitTermination()

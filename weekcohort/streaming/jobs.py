@@ -119,7 +119,7 @@ def start_brand_week_customers(
     """Keep, per batch, each (brand, week, customer) with its order count; every row counts however late."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = attach_merchants(qualifying_bookings(batch, start, end, city_id, state), merchants)
+        rows = attach_merchants(qualifying_bookings(batch, start, end, city_id, state), shuffled_outlets(merchants))
         members = rows.groupBy(
             "business_name", dates.week_start(dates.order_date(rows)).alias("week_of"), "passenger_id"
         ).agg(F.count(F.lit(1)).alias("orders"))
