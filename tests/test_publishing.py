@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekcohort.functions import dates
+from weekcohort.operators import lifecycle as lc
 from weekcohort.operators.rollup import weekly_rollup
 from weekcohort.plans import jobs, publishing
 from weekcohort.sources import catalog, commits, store
@@ -60,6 +61,21 @@ def test_runs_keep_the_rollup_current_and_reports_as_published(spark, publicatio
         assert spark.table(f"{publication.schema}.{name}").select("partition_date").distinct().count() == 3
 
 
+def test_reports_open_only_the_bookings_of_their_week(spark, publication):
+    day = dt.date(2025, 6, 23)
+    week = dates.add_weeks(day, -1)
+    read, table = [], publishing.first_order_rows
+
+    def watched(bookings, *others):
+        read.extend(bookings.select("_metadata.file_path").distinct().collect())
+        return table(bookings, *others)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(publishing, "first_order_rows", watched)
+        publication.publish_reports(day)
+    assert read and all(f"/partition_date={week}/" in row.file_path for row in read)
+
+
 def test_restated_reports_equal_those_of_all_bookings(spark, publication):
     first, last = dt.date(2025, 6, 2), dt.date(2025, 6, 16)
     src, schema = publication.inputs, publication.schema
@@ -85,6 +101,31 @@ def test_restated_reports_equal_those_of_all_bookings(spark, publication):
     assert publication.restate_reports(first, last).count() == 0
 
 
+def test_one_pass_labels_equal_separate_ones(spark):
+    """Pairs without a customer, brand or cuisine, repeated first orders and repeated tags."""
+    week, early = dt.date(2025, 6, 2), dt.date(2025, 4, 14)
+    made = [
+        (customer, brand, text, of, 1 + n, 2.5 * n, None if n % 2 else 1.0, of, of)
+        for n, of in enumerate((early, dates.add_weeks(week, -1), week))
+        for customer, brand, text in [(1, "a", "x, y"), (None, "a", "x"), (2, None, None), (3 + n, "b", "y,y"), (9, "a", "")]
+    ]
+    measures = "no_of_orders long, gmv_usd double, promo_expense_usd double, min_date_local date, max_date_local date"
+    rollup = spark.createDataFrame(made, f"passenger_id long, business_name string, primary_cuisine_names string, week_of date, {measures}")
+    rollup = rollup.withColumn("partition_date", F.col("week_of"))
+    firsts = spark.createDataFrame(
+        [(1, "a", "x, y", week), (1, "a", "x, y", week), (2, None, None, week), (5, "b", "y,y", week), (7, "c", "x", week)],
+        "passenger_id long, business_name string, primary_cuisine_names string, week_of date",
+    )
+    for segment in (publishing.BRAND, publishing.CUISINE):
+        found = lc.label_week(rollup, firsts, week, segment)
+        cohort = segment.expand(firsts).select(*segment.keys, "week_of")
+        shown = [*segment.keys, "pax_label"]
+        current = lc.label_current(rollup, cohort, week, segment).select(*shown, *[f"current_{m}" for m in lc.MEASURES])
+        lapsed = lc.label_lapsed(rollup, week, segment).select(*shown, *[f"past_{m}" for m in lc.MEASURES])
+        assert rows(found.where("seen").select(*shown, *lc.MEASURES)) == rows(current)
+        assert rows(found.where("NOT seen").select(*shown, *lc.MEASURES)) == rows(lapsed)
+
+
 def test_report_differences(spark):
     week = dt.date(2025, 6, 2)
     columns = "cuisine string, distinct_pax_id long, a_no_of_orders long, b_no_of_orders long, gmv double, partition_date date"

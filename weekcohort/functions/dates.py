@@ -114,6 +114,12 @@ def instant(value: str) -> Column:
     return F.lit(f"{value}+00:00").cast("timestamp")
 
 
+def next_monday(moment: Column) -> Column:
+    """The first Monday whose midnight UTC is not before an instant, whatever the session's time zone."""
+    days_before = F.floor((F.unix_micros(moment) - 1) / F.lit(86_400_000_000))
+    return F.date_from_unix_date((F.floor((days_before + 3) / 7) * 7 + 4).cast("int"))
+
+
 def hours_between(earlier: Column, later: Column) -> Column:
     """Fractional hours between two instants."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)

@@ -23,15 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weekcohort.functions import dates
+from weekcohort.operators.lifecycle import first_order_rows
 from weekcohort.operators.rollup import aggregate_rollup, attach_merchants, weekly_rollup
-from weekcohort.operators.segments import BRAND, CUISINE
+from weekcohort.operators.segments import BRAND, CUISINE, Segment
 from weekcohort.plans import backfill, reports
 from weekcohort.sources.catalog import WeeklyTable
 from weekcohort.sources.commits import CommittedTables
 from weekcohort.sources.schemas import ROLLUP
-from weekcohort.sources.store import PARTITION, request_key
+from weekcohort.sources.store import PARTITION, clustered, read_if_stored, request_key
 from weekcohort.sources.tables import Sources
 
+#: The Monday for whose run a booking is the first time there.
+LANDED = "landed_by"
+
 
 @dataclass(frozen=True)
 class ReportRules:
@@ -63,13 +67,30 @@ class WeeklyPublication:
         self.spark, self.schema, self.folder, self.rules = spark, schema, folder, rules
         self.history_start = dates.require_monday(history_start)
         self.inputs = Sources(spark, f"catalog:{schema}")
+        self.arrivals = f"{folder}/arrivals"
         self.rollup = WeeklyTable(spark, f"{schema}.rollup", f"{folder}/rollup", ROLLUP)
 
-    def _arrived(self, until: dt.date, after: dt.date | None = None) -> DataFrame:
-        """Bookings that landed up to midnight UTC of a day, and after that of another one if given."""
-        landed = F.col("ingested_at")
-        rows = self.inputs.bookings().where(landed <= dates.instant(f"{until} 00:00:00"))
-        return rows if after is None else rows.where(landed > dates.instant(f"{after} 00:00:00"))
+    def _store_arrivals(self, run_day: dt.date, previous_run: dt.date | None) -> None:
+        """Sort what has landed since the run before by order week and by the Monday it is there for.
+
+        Later steps open only the order weeks they need, instead of all bookings. Where a row goes depends
+        on the row alone, so a run that is repeated replaces what it stored.
+        """
+        bookings, landed = self.inputs.bookings(), F.col("ingested_at")
+        rows = bookings.where(landed <= dates.instant(f"{run_day} 00:00:00"))
+        if previous_run is not None and read_if_stored(self.spark, self.arrivals) is not None:
+            rows = rows.where(landed > dates.instant(f"{previous_run} 00:00:00"))
+        day = dates.order_date(bookings)
+        rows = rows.where(day >= F.lit(self.history_start)).withColumns({PARTITION: dates.week_start(day), LANDED: dates.next_monday(landed)})
+        by_week = clustered(rows.drop("ingested_at")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        by_week.partitionBy(PARTITION, LANDED).parquet(self.arrivals)
+
+    def _arrived(self, until: dt.date, first_week: dt.date, last_week: dt.date) -> DataFrame:
+        """Bookings dated in a closed range of weeks that landed up to midnight UTC of a Monday."""
+        kept = [f for f in self.inputs.bookings().schema.fields if f.name != "ingested_at"]
+        columns = T.StructType([*kept, T.StructField(PARTITION, T.DateType()), T.StructField(LANDED, T.DateType())])
+        rows = self.spark.read.schema(columns).parquet(self.arrivals)
+        return rows.where(F.col(PARTITION).between(F.lit(first_week), F.lit(last_week)) & (F.col(LANDED) <= F.lit(until)))
 
     def refresh_rollup(self, run_day: dt.date, previous_run: dt.date | None = None) -> list[dt.date]:
         """Bring the kept rollup up to what had arrived by ``run_day``; returns the weeks that were rewritten.
@@ -78,33 +99,40 @@ class WeeklyPublication:
         ``previous_run``. Only orders dated in these weeks are read. Without a previous run, all weeks count.
         """
         week = dates.add_weeks(dates.require_monday(run_day), -1)
+        self._store_arrivals(run_day, previous_run)
+        orders = self._qualifying(self._arrived(run_day, self.history_start, week))
         weeks = dates.mondays(self.history_start, week)
         if previous_run is not None:
-            fresh = self._qualifying(self._arrived(run_day, previous_run), self.history_start, week)
-            found = fresh.select(dates.week_start(dates.order_date(fresh)).alias("week_of")).distinct().collect()
-            weeks = sorted({row.week_of for row in found} | {week})
-        visible = self._arrived(run_day)
-        orders = self._qualifying(visible, weeks[0], weeks[-1]).where(reduce(or_, [dates.dated_in_week(visible, w) for w in weeks]))
+            found = orders.where(F.col(LANDED) > F.lit(previous_run)).select(PARTITION).distinct().collect()
+            weeks = sorted({row[0] for row in found} | {week})
+        orders = orders.where(F.col(PARTITION).isin(weeks)).drop(PARTITION, LANDED)
         self.rollup.replace(aggregate_rollup(attach_merchants(orders, self.inputs.merchants())), weeks)
         return weeks
 
-    def _qualifying(self, bookings: DataFrame, first_week: dt.date, last_week: dt.date) -> DataFrame:
-        dated = dates.dated_between(bookings, first_week, last_week + dt.timedelta(days=6))
-        return bookings.where(dated & (F.col("city_id") == self.rules.city_id) & (F.col("booking_state_simple") == self.rules.state))
+    def _qualifying(self, bookings: DataFrame) -> DataFrame:
+        return bookings.where((F.col("city_id") == self.rules.city_id) & (F.col("booking_state_simple") == self.rules.state))
 
     def publish_reports(self, run_day: dt.date) -> None:
-        """Make and store the three reports of the week that ended before ``run_day``.
+        """Make and store the three reports of the week that ended before ``run_day``, for which the rollup was refreshed.
 
         Current and earlier orders come from the kept rollup, first orders from the bookings that had arrived.
         """
         week, rules = dates.add_weeks(dates.require_monday(run_day), -1), self.rules
         kept = self.rollup.weeks(dates.add_weeks(week, -rules.lookback_weeks), week)
-        firsts = (self._arrived(run_day), self.inputs.first_bookings(), self.inputs.merchants())
-        brands = reports.brand_lifecycle(kept, *firsts, week, rules.active_days, rules.lookback_weeks)
-        cuisines = reports.cuisine_lifecycle(kept, *firsts, week, False, rules.active_days, rules.lookback_weeks)
-        churn = reports.brand_churn(kept, week, rules.active_days, rules.lookback_weeks)
-        made = dict(zip(self.REPORTS, (brands, cuisines.withColumn(PARTITION, F.col("week_of")), churn), strict=True))
-        _at_once([lambda name=name, df=df: self.report(name, df.schema).replace(df, [week]) for name, df in made.items()])
+        firsts = first_order_rows(self._arrived(run_day, week, week), self.inputs.first_bookings(), self.inputs.merchants(), week).checkpoint()
+
+        def matrix(segment: Segment) -> DataFrame:
+            return reports.week_matrix(kept, firsts, week, segment, rules.active_days, rules.lookback_weeks)
+
+        def store(name: str, df: DataFrame) -> None:
+            self.report(name, df.schema).replace(df, [week])
+
+        def brands() -> None:
+            made = matrix(BRAND).checkpoint()
+            store("brand_lifecycle", reports.lifecycle_part(made, week, BRAND))
+            store("brand_churn", reports.churn_part(made, week, BRAND))
+
+        _at_once([brands, lambda: store("cuisine_lifecycle", reports.lifecycle_part(matrix(CUISINE), week, CUISINE))])
 
     def restate_reports(self, first_week: dt.date, last_week: dt.date) -> DataFrame:
         """Make the reports of these weeks again from all bookings there are, and replace the weeks that differ.

@@ -82,6 +82,32 @@ def cuisine_churn(rollup: DataFrame, week: dt.date, active_days: int = 28, lookb
     return segment_churn(rollup, week, CUISINE, active_days, lookback_weeks)
 
 
+def week_matrix(rollup: DataFrame, firsts: DataFrame, week: dt.date, segment: Segment, active_days: int = 28, lookback_weeks: int = 8) -> DataFrame:
+    """What both reports of a segment and week show, from one pass: a row for ``seen`` pairs and one for lapsed pairs.
+
+    ``lifecycle_part`` and ``churn_part`` take the reports from it.
+    """
+    labelled = lc.label_week(rollup, firsts, require_monday(week), segment, active_days, lookback_weeks)
+    return label_matrix(labelled, [segment.column, "seen"], CURRENT_LABELS + LAPSED_LABELS, lc.MEASURES)
+
+
+def _cells(labels: list[tuple[str, str, str]], period: str) -> list[Column]:
+    counts = [F.col(name) for _, name, _ in labels]
+    return [*counts, *[F.col(f"{prefix}_{m}").alias(f"{prefix}_{period}_{m}") for m in lc.MEASURES for _, _, prefix in labels]]
+
+
+def lifecycle_part(matrix: DataFrame, week: dt.date, segment: Segment) -> DataFrame:
+    """The lifecycle report in a ``week_matrix``, with ``partition_date``."""
+    cells = _cells(CURRENT_LABELS, "current")
+    return matrix.where("seen").select(segment.column, F.lit(week).alias("week_of"), "distinct_pax_id", *cells, F.lit(week).alias("partition_date"))
+
+
+def churn_part(matrix: DataFrame, week: dt.date, segment: Segment) -> DataFrame:
+    """The churn report in a ``week_matrix``."""
+    cells = _cells(LAPSED_LABELS, "past")
+    return matrix.where("NOT seen").select(segment.column, F.lit(week).alias("time_period"), "distinct_pax_id", *cells, F.lit(week).alias("partition_date"))
+
+
 def platform_lifecycle(
     rollup: DataFrame,
     bookings: DataFrame,
