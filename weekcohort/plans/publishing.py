@@ -143,7 +143,7 @@ class WeeklyPublication:
         """
         rules, src = self.rules, self.inputs
         rollup = weekly_rollup(src.bookings(), src.merchants(), dates.add_weeks(first_week, -rules.lookback_weeks), last_week, rules.city_id, rules.state)
-        made = _reports_of_weeks(rollup, src.bookings(), src.first_bookings(), src.merchants(), first_week, last_week, rules)
+        made = _reports_of_weeks(rollup.checkpoint(), src.bookings(), src.first_bookings(), src.merchants(), first_week, last_week, rules)
         found = []
         for name, df in made.items():
             current = self.report(name, df.schema)
