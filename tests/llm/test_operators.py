@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -89,6 +90,39 @@ def test_packing_gives_back_all_ids(docs, no_docs):
     assert packing.pack(no_docs, path).count() == 0
 
 
+def test_words_are_tokenized_once_whatever_their_case_and_marks():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, asked = words.tokenizer, Counter()
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.update(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Counting()
+    for text in ["Houses, houses. HOUSES", "houses! (houses) Été? été"]:
+        ids, _ = words.encode(pa.array([text]), 2)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert asked["houses"] == asked["été"] == 1 and set(asked.values()) == {1}
+    assert not {"Houses,", "houses.", "HOUSES", "houses!", "Été?"} & asked.keys()
+
+
+@pytest.mark.parametrize("cut", [True, False])
+def test_ids_of_words_with_any_letter_or_mark(cut, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_PARTS", 500)
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert words.cuts_words
+    words.cuts_words = cut
+    signs = [chr(c) for c in [*range(0x21, 0x250), 0x301, 0x307, 0x30C, 0x3A3, 0x1E9E, 0x212A, 0x2019]]
+    texts = [f"{c} a{c} {c}b A{c}. x{c}'s {c}{c}, J{c}" for c in signs]
+    # Made-up texts that hold special tokens, whole and in part.
+    texts += ["a<|endoftext|>. <|ENDOFTEXT|> b|> c.<|endoftext|>", "it's. they'll! 'tis rock'n'roll ab'S", "", " . ", "a\u00a0b. c\u2003D"]
+    for part in (texts[:300], texts[300:], texts):
+        ids, bounds = words.encode(pa.array(part), 2)
+        for text, low, high in zip(part, bounds, bounds[1:], strict=False):
+            assert ids[low:high].tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_token_counts_equal_the_tokenizer(docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model, found = SentencePieceProcessor(model_file=path), by_id(token_counts.count_tokens(docs, path))

@@ -9,7 +9,9 @@ none is padded. ``write_buckets`` stores the sequences by length for such batche
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weekcohort.llm.shared import ship_package, small_batches, split_words
+from weekcohort.llm.shared import ship_package, small_batches
+
+#: Parts of words, and their bytes, that a Python worker remembers from one task to the next.
+REMEMBERED_PARTS = 1_000_000
+REMEMBERED_BYTES = 1 << 26
+#: Latin letters and the marks after them, without the marks that special tokens are written with.
+LETTERS_AND_MARKS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<marks>[!-/:;=?@\[-`{}~]*)$"
+#: A pre-tokenizer's pattern that takes letters and marks apart.
+LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def ignores_case_and_marks(tokenizer: Tokenizer) -> bool:
+    """Whether letters get the same ids in either case and whatever marks follow them."""
+    made = json.loads(tokenizer.to_str())
+    normalizers = (made["normalizer"] or {}).get("normalizers", [])
+    splits = (made["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        [n["type"] for n in normalizers] == ["NFC", "Replace", "Lowercase"]
+        and (normalizers[1]["pattern"], normalizers[1]["content"]) == ({"Regex": r"\s+"}, " ")
+        and [s["type"] for s in splits] == ["Split", "ByteLevel"]
+        and (splits[0]["pattern"], splits[0]["behavior"], splits[0]["invert"]) == ({"Regex": LETTERS_APART}, "Removed", True)
+        and not (splits[1]["add_prefix_space"] or splits[1]["use_regex"] or made["post_processor"])
+        and all(set(t["content"]) & set("<|>") for t in made["added_tokens"])
+    )
+
 
-#: Words whose ids a Python worker remembers from one task to the next.
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED = 64
+def _joined(ids: np.ndarray, bounds: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists numbered ``index``, of those that ``bounds`` cuts ``ids`` into, end to end, and their new bounds."""
+    sizes = np.diff(bounds)[index]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return ids[np.repeat(bounds[index] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
 class WordIds:
-    """Token ids of texts for a tokenizer that never joins characters across white space."""
+    """Token ids of texts for a tokenizer that never joins characters across white space.
+
+    Ids are remembered by word. Where the tokenizer allows it, letters are looked
+    up in lower case and without the marks after them, so that a word isn't
+    tokenized again at each start or end of a sentence.
+    """
 
     _loaded: dict[str, WordIds] = {}
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.cuts_words = ignores_case_and_marks(self.tokenizer)
+        self._forget()
 
     @classmethod
     def load(cls, path: str) -> WordIds:
@@ -40,33 +75,48 @@ class WordIds:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = words
-        fresh = {}
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            fresh.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        known = self.known
-        ids = [fresh[w] if w in fresh else known[w] for w in words]
-        known.update((w, i) for w, i in fresh.items() if len(w) <= LONGEST_REMEMBERED)
-        return ids
+    def _forget(self) -> None:
+        self.known, self.ids, self.bounds = pa.array([], pa.string()), np.array([], "<u4"), np.zeros(1, np.int64)
+
+    def _learn(self, parts: pa.Array) -> None:
+        ids, sizes = [self.ids], [np.diff(self.bounds)]
+        for i in range(0, len(parts), 10_000):
+            some = self.tokenizer.encode_batch_fast(parts[i : i + 10_000].to_pylist(), add_special_tokens=False)
+            lists = [e.ids for e in some]
+            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
+            sizes.append(np.fromiter(map(len, lists), np.int64))
+        self.known, self.ids = pa.concat_arrays([self.known, parts]), np.concatenate(ids)
+        self.bounds = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+
+    def _places(self, parts: pa.Array) -> np.ndarray:
+        """Where each of the parts is among the known ones, after learning those that are new."""
+        parts = parts.dictionary_encode()
+        found = pc.index_in(parts.dictionary, value_set=self.known)
+        new, places = found.is_null().to_numpy(zero_copy_only=False), found.fill_null(0).to_numpy().copy()
+        places[new] = len(self.known) + np.arange(new.sum())
+        self._learn(parts.dictionary.filter(found.is_null()))
+        return places[parts.indices.to_numpy()]
+
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the bounds of the words."""
+        if len(self.known) > REMEMBERED_PARTS or self.known.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        if not self.cuts_words:
+            places = self._places(words)
+            return _joined(self.ids, self.bounds, places)
+        cut = pc.extract_regex(words, LETTERS_AND_MARKS)
+        letters = pc.coalesce(pc.utf8_lower(pc.struct_field(cut, "letters")), words)
+        places = self._places(pa.concat_arrays([letters, pc.fill_null(pc.struct_field(cut, "marks"), "")]))
+        ids, bounds = _joined(self.ids, self.bounds, places.reshape(2, -1).T.ravel())
+        return ids, bounds[::2]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, each text's followed by ``end_id``, and the bounds of the texts."""
-        words, index, bounds = split_words(texts, pc.ascii_split_whitespace)
-        ids = self._of_words(words)
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        sizes = np.array([len(i) // 4 for i in ids], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        taken = sizes[index]
-        ends = np.concatenate(([0], np.cumsum(taken)))
-        at = np.repeat(starts[index] - ends[:-1], taken) + np.arange(ends[-1])
-        cuts = ends[bounds]
-        return np.insert(flat[at], cuts[1:], end_id).astype("<u4"), cuts + np.arange(len(cuts))
+        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = lists.flatten().dictionary_encode()
+        ids, ends = _joined(*self._of_words(words.dictionary.cast(pa.string())), words.indices.to_numpy())
+        cuts = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(lists))))]
+        return np.insert(ids, cuts[1:], end_id).astype("<u4"), cuts + np.arange(len(cuts))
 
 
 def piece_lengths(length: int, longest: int) -> list[int]:
